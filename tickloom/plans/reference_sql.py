@@ -7,15 +7,17 @@ macro_observations) and states the job's result directly in SQL.
 
 from __future__ import annotations
 
+# NaN is detected through its text form: over Parquet input DuckDB's isnan()
+# can be folded away from column statistics.
 # Clean bars: NaN prices are NULL, rows are validated, then the latest fetch
 # (ties to the higher request id) wins per normalised symbol and date.
 LANDED_CTE = """
 landed AS (
   SELECT symbol, bar_date,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN lower(CAST(open AS VARCHAR)) = 'nan' THEN NULL ELSE open END AS open,
+         CASE WHEN lower(CAST(high AS VARCHAR)) = 'nan' THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) = 'nan' THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(close AS VARCHAR)) = 'nan' THEN NULL ELSE close END AS close,
          volume, request_id, fetched_at
   FROM price_bars
 ),
@@ -152,7 +154,7 @@ WINDOW r AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECED
 CLEAN_MACRO_CTE = """
 clean_macro AS (
   SELECT series_name, obs_date,
-         CASE WHEN isnan(arg_max_null(value, fetched_at)) THEN NULL
+         CASE WHEN lower(CAST(arg_max_null(value, fetched_at) AS VARCHAR)) = 'nan' THEN NULL
               ELSE arg_max_null(value, fetched_at) END AS value
   FROM (SELECT DISTINCT * FROM macro_observations)
   GROUP BY series_name, obs_date

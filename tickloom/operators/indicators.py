@@ -199,14 +199,15 @@ def close_vs_ema_exprs():
 PANEL_COLUMNS = ["symbol", "bar_date"] + names.NUMERIC_COLUMNS
 
 
-def indicator_panel(bars: DataFrame, extra=()) -> DataFrame:
+def indicator_panel(bars: DataFrame, extra=(), carry=()) -> DataFrame:
     """All twenty indicators for every symbol's daily bars.
 
     ``bars`` holds one row per (symbol, bar_date) with the five bar columns.
     Extra columns listed in ``extra`` (intermediate indicators such as
-    true_range) are kept in the output.
+    true_range) are kept in the output, and so are the input columns listed
+    in ``carry`` (constants per symbol, such as its role).
     """
-    base = bars.select("symbol", "bar_date", *names.BAR_COLUMNS)
+    base = bars.select("symbol", "bar_date", *names.BAR_COLUMNS, *carry)
     df = with_prev(base)
     df = with_bollinger(df)
     df = with_rsi(df)
@@ -219,7 +220,7 @@ def indicator_panel(bars: DataFrame, extra=()) -> DataFrame:
     # The Arrow pass goes last: its input is then already hash-partitioned by
     # symbol from the windows, so it adds no exchange of its own.
     df = with_ema(df.drop("_pc", "_ph", "_pl"))
-    return df.select(*PANEL_COLUMNS, *extra)
+    return df.select(*PANEL_COLUMNS, *extra, *carry)
 
 
 def indicator_signals(panel: DataFrame) -> DataFrame:

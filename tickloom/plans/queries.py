@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import names
+from tickloom.operators import cleaning as clean
+from tickloom.operators import eda
 from tickloom.operators import indicators as ind
+from tickloom.operators import profile as prof
+from tickloom.operators import screening as scr
 from tickloom.operators import windows as win
 from tickloom.plans.tables import Landing
+from tickloom.session import work_dir
 from tickloom.sources import bars as bars_src
 from tickloom.sources import macro as macro_src
 from tickloom.sources import universe as universe_src
@@ -163,3 +168,148 @@ def returns(spark: SparkSession, folder: str) -> DataFrame:
 def first_difference(spark: SparkSession, folder: str) -> DataFrame:
     return win.first_difference(_clean_macro(spark, folder)).select(
         "series_name", "obs_date", "diff")
+
+
+# Lag features -------------------------------------------------------------------------
+
+def lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Lags 1 to 3 of the 25 numeric columns, one row per symbol, date and feature."""
+    rows = Landing(spark, folder).indicator_rows()
+    wide = win.lag_features(rows.select(*KEYS, *names.NUMERIC_COLUMNS), names.NUMERIC_COLUMNS)
+    return wide.unpivot(KEYS, names.lag_feature_names(), "feature", "value")
+
+
+def lag_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and sample std of each column's three previous values."""
+    rows = Landing(spark, folder).indicator_rows()
+    out = win.lag_stats(rows.select(*KEYS, *names.NUMERIC_COLUMNS), names.NUMERIC_COLUMNS)
+    return out.select(*KEYS, *names.lag_stat_names())
+
+
+# Cleaning -------------------------------------------------------------------------------
+
+def _core_numeric(spark, folder):
+    return Landing(spark, folder).core_indicator_table().select(*KEYS, *names.NUMERIC_COLUMNS)
+
+
+def floor_nonpositive(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.floor_nonpositive(_core_numeric(spark, folder))
+
+
+def replace_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.replace_extremes(_core_numeric(spark, folder))
+
+
+def log_transform(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.log_transform(clean.floor_nonpositive(_core_numeric(spark, folder)))
+
+
+def zscore_outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.zscore_outlier_counts(_core_numeric(spark, folder))
+
+
+def zscore_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.zscore_filter(Landing(spark, folder).core_indicator_table())
+
+
+def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardised log features; the fitted scaler is written beside the run."""
+    logged = clean.log_transform(clean.floor_nonpositive(_core_numeric(spark, folder)))
+    return clean.standard_scale(logged, params_path=work_dir(spark, "scaler"))
+
+
+# Profiles -------------------------------------------------------------------------------
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.null_profile(Landing(spark, folder).clean_bars())
+
+
+def null_map(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.null_map(Landing(spark, folder).clean_bars())
+
+
+def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.describe_columns(Landing(spark, folder).clean_bars())
+
+
+def describe_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.describe_approx(Landing(spark, folder).clean_bars())
+
+
+def large_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.large_value_report(Landing(spark, folder).core_indicator_table())
+
+
+def global_extrema(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.global_extrema(Landing(spark, folder).core_indicator_table())
+
+
+def symbol_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return prof.symbol_counts(Landing(spark, folder).clean_bars())
+
+
+# Exploratory statistics -------------------------------------------------------------------
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.correlation_matrix(Landing(spark, folder).core_indicator_table())
+
+
+def exogenous_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.exogenous_correlation(Landing(spark, folder).exogenous_table())
+
+
+def linear_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.linear_trend(Landing(spark, folder).core_indicator_table())
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.histogram(Landing(spark, folder).clean_bars())
+
+
+def kde(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.kde(Landing(spark, folder).clean_bars())
+
+
+def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.box_stats(Landing(spark, folder).clean_bars())
+
+
+def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.monthly_volume(Landing(spark, folder).clean_bars())
+
+
+def monthly_last(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.monthly_last(ind.with_rsi(_with_prev(spark, folder)))
+
+
+def monthly_candles(spark: SparkSession, folder: str) -> DataFrame:
+    return eda.monthly_candles(indicator_panel(spark, folder))
+
+
+# Screening and calendars -------------------------------------------------------------------
+
+def symbol_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return scr.symbol_scores(Landing(spark, folder).secondary_indicator_table())
+
+
+def top_symbols(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
+    return scr.top_symbols(symbol_scores(spark, folder), k)
+
+
+def screen_universe(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
+    """Indicator rows of the k best-scoring secondary symbols, written out."""
+    table = Landing(spark, folder).secondary_indicator_table()
+    screened = scr.screen(table, scr.top_symbols(scr.symbol_scores(table), k))
+    path = work_dir(spark, "screened")
+    screened.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def restrict_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return scr.restrict_calendar(t.exogenous_table(), t.core_indicator_table())
+
+
+def calendar_difference(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landing(spark, folder)
+    return scr.calendar_difference(t.exogenous_table(), t.core_indicator_table())

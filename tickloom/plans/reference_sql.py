@@ -178,3 +178,126 @@ FROM clean_macro
 WINDOW w7 AS (PARTITION BY series_name ORDER BY obs_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
        w30 AS (PARTITION BY series_name ORDER BY obs_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
 """
+
+NULL_PROFILE_SQL = f"""
+WITH {LANDED_CTE},
+c AS (
+  SELECT 'open' AS column_name, count(*) FILTER (WHERE open IS NULL) AS missing FROM clean_bars
+  UNION ALL SELECT 'high', count(*) FILTER (WHERE high IS NULL) FROM clean_bars
+  UNION ALL SELECT 'low', count(*) FILTER (WHERE low IS NULL) FROM clean_bars
+  UNION ALL SELECT 'close', count(*) FILTER (WHERE close IS NULL) FROM clean_bars
+  UNION ALL SELECT 'volume', count(*) FILTER (WHERE volume IS NULL) FROM clean_bars
+)
+SELECT column_name, CAST(missing AS BIGINT) AS missing FROM c WHERE missing > 0
+"""
+
+NULL_MAP_SQL = f"""
+WITH {LANDED_CTE},
+long AS (
+  SELECT symbol, last_day(bar_date) AS month_end, 'open' AS column_name, open IS NULL AS gap FROM clean_bars
+  UNION ALL SELECT symbol, last_day(bar_date), 'high', high IS NULL FROM clean_bars
+  UNION ALL SELECT symbol, last_day(bar_date), 'low', low IS NULL FROM clean_bars
+  UNION ALL SELECT symbol, last_day(bar_date), 'close', close IS NULL FROM clean_bars
+  UNION ALL SELECT symbol, last_day(bar_date), 'volume', volume IS NULL FROM clean_bars
+)
+SELECT symbol, month_end, column_name, CAST(count(*) AS BIGINT) AS missing
+FROM long WHERE gap GROUP BY symbol, month_end, column_name
+"""
+
+SYMBOL_COUNTS_SQL = f"""
+WITH {LANDED_CTE}
+SELECT symbol, CAST(count(*) AS BIGINT) AS bars, min(bar_date) AS first_date, max(bar_date) AS last_date
+FROM clean_bars GROUP BY symbol
+"""
+
+DESCRIBE_COLUMNS_SQL = f"""
+WITH {LANDED_CTE},
+long AS (
+  SELECT 'open' AS column_name, open AS v FROM clean_bars
+  UNION ALL SELECT 'high', high FROM clean_bars
+  UNION ALL SELECT 'low', low FROM clean_bars
+  UNION ALL SELECT 'close', close FROM clean_bars
+  UNION ALL SELECT 'volume', CAST(volume AS DOUBLE) FROM clean_bars
+)
+SELECT column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long WHERE v IS NOT NULL GROUP BY column_name
+"""
+
+MONTHLY_VOLUME_SQL = f"""
+WITH {LANDED_CTE},
+span AS (
+  SELECT symbol, min(date_trunc('month', bar_date)) AS m0, max(date_trunc('month', bar_date)) AS m1
+  FROM clean_bars GROUP BY symbol
+),
+months AS (
+  SELECT symbol, CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
+  FROM span, LATERAL (SELECT unnest(generate_series(m0, m1, INTERVAL 1 MONTH)) AS m)
+),
+v AS (
+  SELECT symbol, last_day(bar_date) AS month_end, sum(volume) AS s FROM clean_bars GROUP BY ALL
+)
+SELECT months.symbol, months.month_end, CAST(coalesce(v.s, 0) AS BIGINT) AS volume_sum
+FROM months LEFT JOIN v USING (symbol, month_end)
+"""
+
+# Daily returns of close after a forward fill; NULL and infinite ones dropped.
+RETURNS_CTE = """
+filled AS (
+  SELECT symbol, bar_date,
+         last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c
+  FROM clean_bars
+),
+rets AS (
+  SELECT symbol, bar_date,
+         c / nullif(lag(c) OVER (PARTITION BY symbol ORDER BY bar_date), 0) - 1 AS x
+  FROM filled
+),
+vals AS (SELECT symbol, bar_date, x FROM rets WHERE x IS NOT NULL AND NOT isinf(x))"""
+
+BOX_STATS_SQL = f"""
+WITH {LANDED_CTE}, {RETURNS_CTE},
+q AS (
+  SELECT symbol, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3
+  FROM vals GROUP BY symbol
+),
+w AS (
+  SELECT q.*, q3 - q1 AS iqr,
+    (SELECT min(x) FROM vals v WHERE v.symbol = q.symbol AND x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+    (SELECT max(x) FROM vals v WHERE v.symbol = q.symbol AND x <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+  FROM q
+)
+SELECT symbol, CAST(n AS BIGINT) AS n, q1, median, q3, iqr, whisker_low, whisker_high,
+  CAST((SELECT count(*) FROM vals v WHERE v.symbol = w.symbol AND x < whisker_low) AS BIGINT) AS outliers_low,
+  CAST((SELECT count(*) FROM vals v WHERE v.symbol = w.symbol AND x > whisker_high) AS BIGINT) AS outliers_high
+FROM w
+"""
+
+HISTOGRAM_SQL = f"""
+WITH {LANDED_CTE}, {RETURNS_CTE},
+s AS (
+  SELECT symbol, count(*) AS n,
+         CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM vals GROUP BY symbol
+),
+bins AS (
+  SELECT symbol, n, lo, hi, b AS bin,
+         b * ((hi - lo) / 50) + lo AS lower,
+         CASE WHEN b = 49 THEN hi ELSE (b + 1) * ((hi - lo) / 50) + lo END AS upper
+  FROM s, range(50) t(b)
+),
+c AS (
+  SELECT bins.symbol, bins.bin, bins.lower, bins.upper, bins.n,
+         count(vals.x) AS cnt
+  FROM bins LEFT JOIN vals ON vals.symbol = bins.symbol AND vals.x >= bins.lower
+       AND (vals.x < bins.upper OR (bins.bin = 49 AND vals.x <= bins.upper))
+  GROUP BY ALL
+)
+SELECT symbol, CAST(bin AS INTEGER) AS bin, lower, upper, CAST(cnt AS BIGINT) AS count,
+       100.0 * cnt / n AS percent, cnt / (n * (upper - lower)) AS density
+FROM c
+"""

@@ -66,8 +66,14 @@ class Landing:
         return indicator_table(self.clean_bars(), self.secondary_symbols(), "secondary")
 
     def indicator_rows(self) -> DataFrame:
-        """Core and secondary indicator rows together."""
-        return self.core_indicator_table().unionByName(self.secondary_indicator_table())
+        """Core and secondary indicator rows together, in one pass over the bars.
+
+        The two universes are disjoint, so their symbol lists are unioned
+        with a role column and the panel is computed once.
+        """
+        roles = (self.core_symbols().withColumn("role", F.lit("core"))
+                 .unionByName(self.secondary_symbols().withColumn("role", F.lit("secondary"))))
+        return indicator_table(self.clean_bars(), roles)
 
     def exogenous_long(self) -> DataFrame:
         return macro_src.exogenous_long(self.macro_observations())
@@ -81,11 +87,16 @@ def in_research_range(df: DataFrame, date: str = "bar_date") -> DataFrame:
                     (F.col(date) < F.lit(names.RANGE_END).cast("date")))
 
 
-def indicator_table(clean: DataFrame, symbols: DataFrame, role: str) -> DataFrame:
+def indicator_table(clean: DataFrame, symbols: DataFrame, role: str | None = None) -> DataFrame:
     """Bars of the given symbols in the research range with all indicators,
-    filled per symbol and trimmed after the warm-up."""
-    bars = in_research_range(clean.join(symbols, "symbol", "left_semi"))
-    panel = indicator_panel(bars)
+    filled per symbol and trimmed after the warm-up.
+
+    ``symbols`` holds the symbol column and, when ``role`` is not given, a
+    role column; the role rides through the panel as a per-symbol constant.
+    """
+    if role is not None:
+        symbols = symbols.select("symbol").withColumn("role", F.lit(role))
+    bars = in_research_range(clean.join(symbols.select("symbol", "role"), "symbol"))
+    panel = indicator_panel(bars, carry=("role",))
     filled = fill_forward_back(panel, names.NUMERIC_COLUMNS)
-    return (filled.where(F.col("bar_date") >= F.lit(names.TRIM_FROM).cast("date"))
-            .withColumn("role", F.lit(role)))
+    return filled.where(F.col("bar_date") >= F.lit(names.TRIM_FROM).cast("date"))

@@ -25,34 +25,93 @@ from tickloom.functions.stats import t_p_value
 
 # Correlations ----------------------------------------------------------------------
 
-def _pair_alias(i: int, j: int) -> str:
-    return f"_c{i}_{j}"
-
-
-def correlation_long(df: DataFrame, columns, keys=()) -> DataFrame:
+PAIR_MOMENTS = T.StructType([
+    T.StructField("_key", T.StringType()), T.StructField("col_a", T.StringType()),
+    T.StructField("col_b", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("mx", T.DoubleType()), T.StructField("my", T.DoubleType()),
+    T.StructField("m2x", T.DoubleType()), T.StructField("m2y", T.DoubleType()),
+    T.StructField("cxy", T.DoubleType()), T.StructField("lox", T.DoubleType()),
+    T.StructField("hix", T.DoubleType()), T.StructField("loy", T.DoubleType()),
+    T.StructField("hiy", T.DoubleType()),
+])
+
+
+def _pair_moments(cols):
+    """Arrow task: centred moments of every column pair over the rows where
+    both are present, per key, for one partition's rows."""
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+
+    def run(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        out = []
+        for key, g in pdf.groupby("_key", sort=False, dropna=False):
+            x = g[cols].to_numpy(dtype=float)
+            ok = ~np.isnan(x)
+            for i, j in pairs:
+                m = ok[:, i] & ok[:, j]
+                n = int(m.sum())
+                if n == 0:
+                    # Kept so that the pair is reported (as NULL) for this key.
+                    out.append((key, cols[i], cols[j], 0, 0.0, 0.0, 0.0, 0.0, 0.0,
+                                np.inf, -np.inf, np.inf, -np.inf))
+                    continue
+                a, b = x[m, i], x[m, j]
+                ma, mb = a.mean(), b.mean()
+                da, db = a - ma, b - mb
+                out.append((key, cols[i], cols[j], n, ma, mb, float(da @ da), float(db @ db),
+                            float(da @ db), a.min(), a.max(), b.min(), b.max()))
+        yield pd.DataFrame(out, columns=PAIR_MOMENTS.fieldNames())
+
+    return run
+
+
+def correlation_long(df: DataFrame, columns, key: str | None = None) -> DataFrame:
     """Pearson r of every ordered column pair, diagonal included, per key.
 
-    Each unordered pair is one ``corr`` aggregate in a single grouped pass;
-    the mirror half is a projection. NULL with fewer than two complete rows
-    or zero variance.
+    Each partition reduces its rows to centred moments per (key, pair) in one
+    vectorised Arrow task; Spark then merges the partial moments per (key,
+    pair) with the parallel-variance formula, so only a few numbers per
+    partition and pair are shuffled. r is NULL with fewer than two complete
+    rows or when either column is constant on them; the mirror half of the
+    matrix is a projection.
     """
     cols = list(columns)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.corr(x[a], x[b]).alias(_pair_alias(i, j))
-            for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j]
-    grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            src = _pair_alias(min(i, j), max(i, j))
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  nan_to_null(F.col(src)).alias("corr")))
-    return (grouped.select(*keys, F.explode(F.array(*pairs)).alias("_p"))
-            .select(*keys, "_p.col_a", "_p.col_b", "_p.corr"))
+    k = F.col(key).cast("string") if key else F.lit("")
+    src = df.select(k.alias("_key"), *[F.col(c).cast("double").alias(c) for c in cols])
+    src = src.fillna(float("nan"), subset=cols)
+    part = src.mapInPandas(_pair_moments(cols), PAIR_MOMENTS)
+    w = Window.partitionBy("_key", "col_a", "col_b")
+    n_all = F.sum("n").over(w)
+    part = part.withColumns({"_N": n_all,
+                             "_MX": F.try_divide(F.sum(F.col("n") * F.col("mx")).over(w), n_all),
+                             "_MY": F.try_divide(F.sum(F.col("n") * F.col("my")).over(w), n_all)})
+    merged = (part.groupBy("_key", "col_a", "col_b")
+              .agg(F.first("_N").alias("n"),
+                   F.sum(F.col("m2x") + F.col("n") * (F.col("mx") - F.col("_MX")) ** 2).alias("sxx"),
+                   F.sum(F.col("m2y") + F.col("n") * (F.col("my") - F.col("_MY")) ** 2).alias("syy"),
+                   F.sum(F.col("cxy") + F.col("n") * (F.col("mx") - F.col("_MX"))
+                         * (F.col("my") - F.col("_MY"))).alias("sxy"),
+                   F.min("lox").alias("lox"), F.max("hix").alias("hix"),
+                   F.min("loy").alias("loy"), F.max("hiy").alias("hiy")))
+    defined = ((F.col("n") >= 2) & (F.col("lox") < F.col("hix")) & (F.col("loy") < F.col("hiy")))
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    merged = merged.withColumn("corr", F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
+    # Every ordered pair: the stored upper half and its mirror.
+    grid = F.explode(F.array(F.struct(F.col("col_a").alias("a"), F.col("col_b").alias("b")),
+                             F.struct(F.col("col_b").alias("a"), F.col("col_a").alias("b"))))
+    both = (merged.select("_key", "corr", grid.alias("_p"))
+            .select("_key", F.col("_p.a").alias("col_a"), F.col("_p.b").alias("col_b"), "corr")
+            .dropDuplicates(["_key", "col_a", "col_b"]))
+    if key:
+        return both.select(F.col("_key").alias(key), "col_a", "col_b", "corr")
+    return both.select("col_a", "col_b", "corr")
 
 
 def correlation_matrix(table: DataFrame, columns=names.NUMERIC_COLUMNS) -> DataFrame:
-    return correlation_long(table, columns, keys=("symbol",))
+    return correlation_long(table, columns, key="symbol")
 
 
 def exogenous_correlation(exo: DataFrame, series=names.MACRO_SERIES) -> DataFrame:

@@ -36,18 +36,38 @@ def floor_nonpositive(df: DataFrame, columns=names.NUMERIC_COLUMNS,
                            for c in columns})
 
 
+def without_extremes(c: str, threshold: float = 1e10) -> Column:
+    """NaN, values above ``threshold`` and infinities become NULL."""
+    x = dbl(c)
+    bad = F.isnan(x) | (x > threshold) | (x == F.lit(-INF))
+    return F.when(~bad, x)
+
+
 def replace_extremes(df: DataFrame, columns=names.NUMERIC_COLUMNS,
                      threshold: float = 1e10, key="symbol", order="bar_date") -> DataFrame:
     """Values above ``threshold`` and infinities become gaps, then each column
     is filled forward and its leading gap backward within the series."""
-    def repaired(c):
-        x = dbl(c)
-        bad = F.isnan(x) | (x > threshold) | (x == F.lit(-INF))
-        return F.when(~bad, x)
-    gapped = df.withColumns({c: repaired(c) for c in columns})
+    gapped = df.withColumns({c: without_extremes(c, threshold) for c in columns})
     return fill_forward_back(gapped, columns, key, order)
 
 
+def floor_fill_repair(df: DataFrame, columns, threshold: float, key="symbol",
+                      order="bar_date", floor: float = 1e-10) -> DataFrame:
+    """floor_nonpositive, fill, replace_extremes and refill, with one fill.
+
+    Filling after the floor and again after removing extremes gives the same
+    values as removing extremes from the floored values and filling once:
+    either way each gap takes the nearest earlier (else later) floored value
+    that is not extreme. One fill means one window pass instead of two.
+    """
+    def step(c):
+        x = dbl(c)
+        floored = F.when(x <= 0, F.lit(floor)).otherwise(x)
+        bad = F.isnan(floored) | (floored > threshold) | (floored == F.lit(-INF))
+        return F.when(~bad, floored)
+    return fill_forward_back(df.withColumns({c: step(c) for c in columns}), columns, key, order)
+
+
 def log_transform(df: DataFrame, columns=names.NUMERIC_COLUMNS) -> DataFrame:
     """log(1 + x) of every column; x <= -1 and NULL give NULL."""
     return df.withColumns({c: F.when(dbl(c) > -1, F.log1p(dbl(c))) for c in columns})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions import names
-from tickloom.functions.columns import day_ordinal, nan_to_null, running, series_window
+from tickloom.functions.columns import day_ordinal, running, series_window
 from tickloom.functions.stats import t_p_value
 
 

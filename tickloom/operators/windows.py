@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import names
 from tickloom.functions.columns import (full_mean, full_std, running, safe_div,
-                                        series_window, whole)
+                                        series_window)
 
 
 def lag_exprs(columns, key="symbol", order="bar_date", lags=names.LAGS) -> dict:
@@ -77,18 +77,30 @@ def first_difference(df: DataFrame, value="value", key="series_name",
     return df.withColumn("diff", F.col(value) - F.lag(value).over(w))
 
 
+FILL_CHUNK = 32
+
+
 def fill_forward_back(df: DataFrame, columns, key="symbol", order="bar_date") -> DataFrame:
     """Forward fill each column within its series, then the leading gap backward.
 
     After the forward fill only a leading gap can remain, so the backward fill
-    is the first value of the whole series: an O(n) frame, not an
-    unbounded-following one.
+    is the series' earliest known value: ``min_by`` over the whole key
+    partition, which needs no frame ordering and is computed once per key.
+    Wide tables are filled in chunks of ``FILL_CHUNK`` columns: each chunk is
+    its own window operator over the same sorted partitions (no extra sort
+    or exchange), and the generated code per operator stays small.
     """
     w = series_window(key, order)
-    return df.withColumns({
-        c: F.coalesce(F.last(c, ignorenulls=True).over(running(w)),
-                      F.first(c, ignorenulls=True).over(whole(w)))
-        for c in columns})
+    keys = [key] if isinstance(key, str) else list(key)
+    per_key = Window.partitionBy(*keys)
+    columns = list(columns)
+    for i in range(0, len(columns), FILL_CHUNK):
+        df = df.withColumns({
+            c: F.coalesce(F.last(c, ignorenulls=True).over(running(w)),
+                          F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
+                          .over(per_key))
+            for c in columns[i:i + FILL_CHUNK]})
+    return df
 
 
 def interpolate_linear(df: DataFrame, columns, key="symbol", order="bar_date") -> DataFrame:

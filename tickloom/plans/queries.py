@@ -7,7 +7,6 @@ Parquet tables, and returns the job's result as a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions import names
 from tickloom.operators import cleaning as clean
@@ -16,6 +15,7 @@ from tickloom.operators import indicators as ind
 from tickloom.operators import profile as prof
 from tickloom.operators import screening as scr
 from tickloom.operators import windows as win
+from tickloom.plans import features as feat
 from tickloom.plans.tables import Landing
 from tickloom.session import work_dir
 from tickloom.sources import bars as bars_src
@@ -27,9 +27,20 @@ KEYS = ["symbol", "bar_date"]
 
 # Landing ---------------------------------------------------------------------
 
+def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write a job's table under the run folder and read it back."""
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def land_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean daily bars: validated, one row per symbol and day, latest fetch wins."""
-    return Landing(spark, folder).clean_bars()
+    """Clean daily bars: validated, one row per symbol and day, latest fetch wins.
+
+    The clean table is written partitioned by nothing but its own files; the
+    quarantine is a separate job over the same validation rules.
+    """
+    return _written(Landing(spark, folder).clean_bars(), spark, "clean-bars")
 
 
 def quarantined_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,18 +135,19 @@ def indicator_signals(spark: SparkSession, folder: str) -> DataFrame:
 # Research tables ----------------------------------------------------------------
 
 def core_indicator_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Core symbols' bars with all indicators, filled and trimmed."""
-    return Landing(spark, folder).core_indicator_table()
+    """Core symbols' bars with all indicators, filled and trimmed; written."""
+    return _written(Landing(spark, folder).core_indicator_table(), spark, "core-indicators")
 
 
 def secondary_indicator_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Secondary universe's bars with all indicators, filled and trimmed."""
-    return Landing(spark, folder).secondary_indicator_table()
+    """Secondary universe's bars with all indicators, filled and trimmed; written."""
+    return _written(Landing(spark, folder).secondary_indicator_table(), spark,
+                    "secondary-indicators")
 
 
 def exogenous_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide daily table of the macro series on the union of their calendars."""
-    return Landing(spark, folder).exogenous_table()
+    """Wide daily table of the macro series on the union of their calendars; written."""
+    return _written(Landing(spark, folder).exogenous_table(), spark, "exogenous")
 
 
 # Fills ------------------------------------------------------------------------------
@@ -313,3 +325,23 @@ def restrict_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def calendar_difference(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
     return scr.calendar_difference(t.exogenous_table(), t.core_indicator_table())
+
+
+# Feature tables --------------------------------------------------------------------------
+
+def core_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """152 scaled features of the core indicator table, long form."""
+    return feat.core_feature_table(Landing(spark, folder).core_indicator_table(),
+                                   work_dir(spark, "core-features"))
+
+
+def secondary_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """152 scaled features of the secondary indicator table, long form."""
+    return feat.secondary_feature_table(Landing(spark, folder).secondary_indicator_table(),
+                                        work_dir(spark, "secondary-features"))
+
+
+def exogenous_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """180 scaled macro features, long form (obs_date, feature, value)."""
+    return feat.exogenous_feature_table(Landing(spark, folder).exogenous_long(),
+                                        work_dir(spark, "exogenous-features"))

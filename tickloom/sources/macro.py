@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions import names
-from tickloom.functions.columns import nan_to_null, running, series_window, whole
+from tickloom.functions.columns import nan_to_null
+from tickloom.operators.windows import fill_forward_back
 
 MACRO_OBSERVATIONS_SCHEMA = T.StructType([
     T.StructField("series_name", T.StringType()),
@@ -64,10 +65,7 @@ def series_grid(clean: DataFrame, series=names.MACRO_SERIES,
 def fill_series(long: DataFrame, value="value", key="series_name",
                 order="obs_date") -> DataFrame:
     """Forward fill within each series, then the leading gap backward."""
-    w = series_window(key, order)
-    filled = F.coalesce(F.last(value, ignorenulls=True).over(running(w)),
-                        F.first(value, ignorenulls=True).over(whole(w)))
-    return long.withColumn(value, filled)
+    return fill_forward_back(long, [value], key, order)
 
 
 def to_wide(long: DataFrame, series=names.MACRO_SERIES, value="value",

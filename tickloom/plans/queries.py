@@ -6,7 +6,10 @@ Parquet tables, and returns the job's result as a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions import names
 from tickloom.operators import cleaning as clean
@@ -16,11 +19,14 @@ from tickloom.operators import profile as prof
 from tickloom.operators import screening as scr
 from tickloom.operators import windows as win
 from tickloom.plans import features as feat
+from tickloom.plans import incremental as inc
 from tickloom.plans.tables import Landing
 from tickloom.session import work_dir
 from tickloom.sources import bars as bars_src
 from tickloom.sources import macro as macro_src
+from tickloom.sources import refresh
 from tickloom.sources import universe as universe_src
+from tickloom.streaming import landing as streaming
 
 KEYS = ["symbol", "bar_date"]
 
@@ -345,3 +351,49 @@ def exogenous_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """180 scaled macro features, long form (obs_date, feature, value)."""
     return feat.exogenous_feature_table(Landing(spark, folder).exogenous_long(),
                                         work_dir(spark, "exogenous-features"))
+
+
+# Incremental landing ------------------------------------------------------------------------
+
+REFRESH_CUTOFF = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def _split_at(raw: DataFrame, cutoff: dt.datetime):
+    at = F.lit(cutoff)
+    return raw.where(F.col("fetched_at") < at), raw.where(F.col("fetched_at") >= at)
+
+
+def merge_bar_refresh(spark: SparkSession, folder: str,
+                      cutoff: dt.datetime = REFRESH_CUTOFF) -> DataFrame:
+    """Land rows fetched before ``cutoff`` as the stored table, then upsert the
+    rows fetched since as one batch; returns the merged clean table."""
+    t = Landing(spark, folder)
+    before, batch = _split_at(t.price_bars(), cutoff)
+    root = work_dir(spark, "bar-refresh")
+    table = f"{root}/clean"
+    refresh.write_table(bars_src.land_bars(before), table)
+    return refresh.merge_batch(spark, table, batch, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S}")
+
+
+def stream_land_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the whole bar feed through the streaming job; returns the clean table."""
+    root = work_dir(spark, "bar-stream")
+    return streaming.land_stream(spark, Landing(spark, folder).path("price_bars"),
+                                 f"{root}/clean", root)
+
+
+def incremental_indicator_refresh(spark: SparkSession, folder: str,
+                                  cutoff: dt.datetime = REFRESH_CUTOFF) -> DataFrame:
+    """Indicator tables of the stored bars, refreshed after a bar merge by
+    recomputing only the symbols whose bars changed."""
+    t = Landing(spark, folder)
+    before, batch = _split_at(t.price_bars(), cutoff)
+    root = work_dir(spark, "indicator-refresh")
+    table = f"{root}/clean"
+    refresh.write_table(bars_src.land_bars(before), table)
+    indicators = f"{root}/indicators"
+    inc.write_indicators(inc.indicator_rows(t, refresh.read_table(spark, table)), indicators)
+    staging = f"{root}/staging/{cutoff:%Y%m%dT%H%M%S}"
+    merged = refresh.merge_batch(spark, table, batch, staging)
+    return inc.refresh_indicators(spark, t, merged, refresh.changed_symbols(spark, staging),
+                                  indicators)

@@ -65,15 +65,14 @@ class Landing:
     def secondary_indicator_table(self) -> DataFrame:
         return indicator_table(self.clean_bars(), self.secondary_symbols(), "secondary")
 
+    def roles(self) -> DataFrame:
+        """(symbol, role) of both universes; they are disjoint."""
+        return (self.core_symbols().withColumn("role", F.lit("core"))
+                .unionByName(self.secondary_symbols().withColumn("role", F.lit("secondary"))))
+
     def indicator_rows(self) -> DataFrame:
-        """Core and secondary indicator rows together, in one pass over the bars.
-
-        The two universes are disjoint, so their symbol lists are unioned
-        with a role column and the panel is computed once.
-        """
-        roles = (self.core_symbols().withColumn("role", F.lit("core"))
-                 .unionByName(self.secondary_symbols().withColumn("role", F.lit("secondary"))))
-        return indicator_table(self.clean_bars(), roles)
+        """Core and secondary indicator rows together, in one pass over the bars."""
+        return indicator_table(self.clean_bars(), self.roles())
 
     def exogenous_long(self) -> DataFrame:
         return macro_src.exogenous_long(self.macro_observations())

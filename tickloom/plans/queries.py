@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import names
 from tickloom.operators import cleaning as clean
+from tickloom.operators import cointegration as co
 from tickloom.operators import eda
 from tickloom.operators import indicators as ind
 from tickloom.operators import profile as prof
 from tickloom.operators import screening as scr
 from tickloom.operators import windows as win
+from tickloom.plans import chains
 from tickloom.plans import features as feat
 from tickloom.plans import incremental as inc
 from tickloom.plans.tables import Landing
-from tickloom.session import work_dir
+from tickloom.session import cut_lineage, work_dir
 from tickloom.sources import bars as bars_src
 from tickloom.sources import macro as macro_src
 from tickloom.sources import refresh
@@ -397,3 +399,52 @@ def incremental_indicator_refresh(spark: SparkSession, folder: str,
     merged = refresh.merge_batch(spark, table, batch, staging)
     return inc.refresh_indicators(spark, t, merged, refresh.changed_symbols(spark, staging),
                                   indicators)
+
+
+# Unit roots and cointegration -------------------------------------------------------------------
+
+def adf_test(spark: SparkSession, folder: str) -> DataFrame:
+    """ADF unit-root test of each core symbol's close."""
+    return co.adf_test(Landing(spark, folder).core_indicator_table())
+
+
+def engle_granger(spark: SparkSession, folder: str) -> DataFrame:
+    """Engle-Granger test of every ordered pair of core symbols."""
+    core = Landing(spark, folder).core_indicator_table()
+    return co.engle_granger(core, scr.root_symbols(core))
+
+
+def coint_screen_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every core root against every secondary symbol."""
+    t = Landing(spark, folder)
+    core = t.core_indicator_table()
+    return co.coint_screen_stocks(core, t.secondary_indicator_table(), scr.root_symbols(core))
+
+
+def coint_screen_exogenous(spark: SparkSession, folder: str) -> DataFrame:
+    """Every core root against every macro series on the root's calendar."""
+    t = Landing(spark, folder)
+    core = t.core_indicator_table()
+    return co.coint_screen_exogenous(core, t.exogenous_long(), scr.root_symbols(core))
+
+
+def chain_expand(spark: SparkSession, folder: str) -> DataFrame:
+    """The second layer of every root's chain, grown from the first."""
+    return chains.chain_expand(chains.ChainInputs(spark, folder, work_dir(spark, "chain")))
+
+
+def coint_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Every root's layered chain of cointegrated stocks and series; written."""
+    inputs = chains.ChainInputs(spark, folder, work_dir(spark, "chain"))
+    return _written(chains.coint_chain(inputs), spark, "chain-edges")
+
+
+def chain_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Undirected chain graph per root with layers and degrees."""
+    return co.chain_graph(coint_chain(spark, folder))
+
+
+def chain_connected(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of each root's chain graph."""
+    graph = _written(co.chain_graph(coint_chain(spark, folder)), spark, "chain-graph")
+    return co.connected_components(graph, cut=cut_lineage)

@@ -358,3 +358,40 @@ def monthly_candles(panel: DataFrame) -> DataFrame:
         "ema_last": last_known("ema_50"),
     }
     return monthly(panel, aggs, zero_columns=("volume_sum",))
+
+
+# Per-symbol report ----------------------------------------------------------------------
+
+def _section(df: DataFrame, name: str, item, value, key="symbol") -> DataFrame:
+    return df.select(F.col(key).alias("symbol"), F.lit(name).alias("section"),
+                     item.cast("string").alias("item"), value.cast("double").alias("value"))
+
+
+def _stacked(df: DataFrame, name: str, columns, key="symbol") -> DataFrame:
+    long = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [key], list(columns), "item", "value")
+    return _section(long, name, F.col("item"), F.col("value"), key)
+
+
+def symbol_report(panel: DataFrame, bars: DataFrame) -> DataFrame:
+    """One long table (symbol, section, item, value) per symbol: the close
+    trend, monthly candles, correlations of close with the other columns,
+    and the histogram and box statistics of daily returns."""
+    trend = _stacked(linear_trend(panel), "trend",
+                     ["n", "slope", "intercept", "r_value", "p_value", "std_err"])
+    candles = monthly_candles(panel)
+    monthly_parts = [
+        _section(candles, f"monthly_{c}", F.col("month_end"), F.col(c))
+        for c in ("open_first", "high_max", "low_min", "close_last", "volume_sum",
+                  "sma_last", "ema_last")]
+    corr = correlation_matrix(panel).where(F.col("col_a") == "close")
+    corr_part = _section(corr, "correlation_with_close", F.col("col_b"), F.col("corr"))
+    hist = histogram(bars)
+    hist_part = _section(hist, "return_histogram", F.col("bin"), F.col("count"))
+    box = _stacked(box_stats(bars), "return_box",
+                   ["n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
+                    "outliers_low", "outliers_high"])
+    out = trend
+    for part in monthly_parts + [corr_part, hist_part, box]:
+        out = out.unionByName(part)
+    return out

@@ -448,3 +448,11 @@ def chain_connected(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of each root's chain graph."""
     graph = _written(co.chain_graph(coint_chain(spark, folder)), spark, "chain-graph")
     return co.connected_components(graph, cut=cut_lineage)
+
+
+def symbol_eda(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-symbol exploratory report of the core symbols, as one long table."""
+    t = Landing(spark, folder)
+    panel = t.core_indicator_table()
+    bars = t.clean_bars().join(F.broadcast(t.core_symbols()), "symbol", "left_semi")
+    return eda.symbol_report(panel, bars)

@@ -17,6 +17,7 @@ from tickloom.operators import cointegration as co
 from tickloom.operators import eda
 from tickloom.operators import indicators as ind
 from tickloom.operators import profile as prof
+from tickloom.operators import ridge as rd
 from tickloom.operators import screening as scr
 from tickloom.operators import windows as win
 from tickloom.plans import chains
@@ -456,3 +457,60 @@ def symbol_eda(spark: SparkSession, folder: str) -> DataFrame:
     panel = t.core_indicator_table()
     bars = t.clean_bars().join(F.broadcast(t.core_symbols()), "symbol", "left_semi")
     return eda.symbol_report(panel, bars)
+
+
+# Ridge baseline ------------------------------------------------------------------------------------
+
+def _model_rows(spark, folder):
+    return rd.model_rows(Landing(spark, folder).core_indicator_table())
+
+
+def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
+    """First 80% of each core symbol's model rows train, the rest test."""
+    return rd.chronological_split(_model_rows(spark, folder))
+
+
+def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Five expanding-window folds over each symbol's train rows."""
+    return rd.expanding_folds(_model_rows(spark, folder))
+
+
+def ridge_fit(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
+    """Ridge coefficients per symbol and term with a fixed penalty."""
+    return rd.coefficients(rd.fit(_model_rows(spark, folder), alpha=alpha))
+
+
+def _tuned(spark, folder):
+    rows = _written(_model_rows(spark, folder), spark, "ridge-rows")
+    fitted = _written(rd.fit(rows), spark, "ridge-fit")
+    return rows, fitted
+
+
+def ridge_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Best penalty and its cross-validated MSE per symbol; the refit
+    coefficients are written per symbol and term."""
+    _, fitted = _tuned(spark, folder)
+    rd.coefficients(fitted).write.mode("overwrite").parquet(work_dir(spark, "ridge-coefficients"))
+    return fitted.select("symbol", "best_alpha", "cv_mse")
+
+
+def predict_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    rows, fitted = _tuned(spark, folder)
+    return rd.predictions(rows, fitted)
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    rows, fitted = _tuned(spark, folder)
+    return rd.metrics(rd.predictions(rows, fitted))
+
+
+def ridge_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole baseline: tuned penalty and train/test metrics per symbol;
+    coefficients, predictions and metrics are written."""
+    rows, fitted = _tuned(spark, folder)
+    rd.coefficients(fitted).write.mode("overwrite").parquet(work_dir(spark, "ridge-coefficients"))
+    preds = _written(rd.predictions(rows, fitted), spark, "ridge-predictions")
+    scores = _written(rd.metrics(preds), spark, "ridge-metrics")
+    return (scores.join(F.broadcast(fitted.select("symbol", "best_alpha")), "symbol")
+            .select("symbol", "split", "best_alpha", "n", "rmse", "mape", "mape_pct", "r2",
+                    "adj_r2"))

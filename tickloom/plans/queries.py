@@ -19,6 +19,7 @@ from tickloom.operators import indicators as ind
 from tickloom.operators import profile as prof
 from tickloom.operators import ridge as rd
 from tickloom.operators import screening as scr
+from tickloom.operators import trees as tr
 from tickloom.operators import windows as win
 from tickloom.plans import chains
 from tickloom.plans import features as feat
@@ -514,3 +515,75 @@ def ridge_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return (scores.join(F.broadcast(fitted.select("symbol", "best_alpha")), "symbol")
             .select("symbol", "split", "best_alpha", "n", "rmse", "mape", "mape_pct", "r2",
                     "adj_r2"))
+
+
+# Partner trees ---------------------------------------------------------------------------------------
+
+def _tree_rows(spark, folder):
+    t = Landing(spark, folder)
+    core = _written(t.core_indicator_table(), spark, "tree-core")
+    secondary = _written(t.secondary_indicator_table(), spark, "tree-secondary")
+    screen = co.coint_screen_stocks(core, secondary, scr.root_symbols(core))
+    pairs = screen.where("cointegrated").select("root", F.col("candidate").alias("partner"))
+    return _written(tr.tree_rows(core, secondary, pairs), spark, "tree-rows")
+
+
+def _tree_results(spark, folder):
+    return _written(tr.pair_results(_tree_rows(spark, folder)), spark, "tree-results")
+
+
+def contiguous_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Unshuffled 3-fold (train rows) and 5-fold (all rows) assignment per pair."""
+    return tr.contiguous_fold_rows(_tree_rows(spark, folder))
+
+
+def tree_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlimited tree per pair on its train rows: size, depth and train MSE."""
+    r = _tree_results(spark, folder)
+    return r.where(F.col("r.fit").isNotNull()).select(
+        "root", "partner", "r.fit.n_train", "r.fit.n_leaves", "r.fit.depth", "r.fit.train_mse")
+
+
+def _metric_rows(r: DataFrame) -> DataFrame:
+    return (r.where(F.col("r.settings").isNotNull())
+            .select("root", "partner", "r.settings.*", F.explode("r.metrics").alias("m"),
+                    F.col("r.mean_rmse").alias("mean_rmse"))
+            .select("root", "partner", F.col("m.split").alias("split"), "max_depth",
+                    "min_samples_leaf", "min_samples_split", "cv_mse", "m.n", "m.rmse", "m.mape",
+                    "m.mape_pct", "m.r2", "m.adj_r2", "mean_rmse"))
+
+
+def tree_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen settings per pair and the refit's train and test metrics."""
+    return _metric_rows(_tree_results(spark, folder)).drop("mean_rmse")
+
+
+def cross_val_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    r = _tree_results(spark, folder)
+    return (r.where(F.col("r.cv5").isNotNull())
+            .select("root", "partner", F.explode("r.cv5").alias("c"), "r.mean_rmse")
+            .select("root", "partner", "c.fold", "c.rmse", "mean_rmse"))
+
+
+def tree_importances(spark: SparkSession, folder: str) -> DataFrame:
+    r = _tree_results(spark, folder)
+    return (r.where(F.col("r.importances").isNotNull())
+            .select("root", "partner", F.explode("r.importances").alias("i"))
+            .select("root", "partner", "i.feature", "i.importance"))
+
+
+def tree_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    r = _tree_results(spark, folder)
+    return (r.where(F.col("r.nodes").isNotNull())
+            .select("root", "partner", F.explode("r.nodes").alias("t")).select("root", "partner", "t.*"))
+
+
+def partner_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole tree job; importances, nodes and metrics are written."""
+    r = _tree_results(spark, folder)
+    (r.select("root", "partner", F.explode("r.importances").alias("i"))
+     .select("root", "partner", "i.*").write.mode("overwrite")
+     .parquet(work_dir(spark, "tree-importances")))
+    (r.select("root", "partner", F.explode("r.nodes").alias("t")).select("root", "partner", "t.*")
+     .write.mode("overwrite").parquet(work_dir(spark, "tree-nodes")))
+    return _written(_metric_rows(r), spark, "tree-metrics")

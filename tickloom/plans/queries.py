@@ -19,6 +19,7 @@ from tickloom.operators import indicators as ind
 from tickloom.operators import profile as prof
 from tickloom.operators import ridge as rd
 from tickloom.operators import screening as scr
+from tickloom.operators import selection as sel
 from tickloom.operators import trees as tr
 from tickloom.operators import windows as win
 from tickloom.plans import chains
@@ -587,3 +588,68 @@ def partner_trees(spark: SparkSession, folder: str) -> DataFrame:
     (r.select("root", "partner", F.explode("r.nodes").alias("t")).select("root", "partner", "t.*")
      .write.mode("overwrite").parquet(work_dir(spark, "tree-nodes")))
     return _written(_metric_rows(r), spark, "tree-metrics")
+
+
+# Feature selection -------------------------------------------------------------------------------------
+
+def _selection(spark, folder):
+    rows = _written(sel.selection_rows(Landing(spark, folder).secondary_indicator_table()),
+                    spark, "selection-rows")
+    return rows, sel.Selection(sel.tall_skinny_r(rows))
+
+
+def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Explained variance of the principal components of the 125 lag features."""
+    _, s = _selection(spark, folder)
+    return sel.pca_variance(spark, s)
+
+
+def rfe_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Recursive elimination by least squares down to 25 features."""
+    _, s = _selection(spark, folder)
+    return sel.rfe_select(spark, s)
+
+
+def _vif(spark, s):
+    chosen = [r.feature for r in sel.rfe_select(spark, s).where("kept").collect()]
+    order = {f: i for i, f in enumerate(names.SELECTION_FEATURES)}
+    return sel.vif_filter(spark, s, sorted(chosen, key=order.get))
+
+
+def vif_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Variance inflation of the 25 chosen features; keep those below 10."""
+    _, s = _selection(spark, folder)
+    return _vif(spark, s)
+
+
+def _binned_mi(spark, folder):
+    rows, s = _selection(spark, folder)
+    vif = _vif(spark, s)
+    kept = [r.feature for r in vif.where("kept").collect()]
+    return vif, sel.binned_mutual_information(rows, kept)
+
+
+def binned_mutual_information(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned mutual information of the close with each VIF-kept feature."""
+    return _binned_mi(spark, folder)[1]
+
+
+def rank_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept features ranked by VIF and by binned mutual information."""
+    vif, mi = _binned_mi(spark, folder)
+    return sel.rank_features(vif, mi)
+
+
+def feature_selection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lag feature: its elimination rank, VIF and binned mutual
+    information where computed, and whether it is selected; written."""
+    rows, s = _selection(spark, folder)
+    rfe = sel.rfe_select(spark, s)
+    vif = _vif(spark, s)
+    kept = [r.feature for r in vif.where("kept").collect()]
+    mi = sel.binned_mutual_information(rows, kept)
+    report = (rfe.withColumnRenamed("kept", "rfe_kept").withColumnRenamed("rank", "rfe_rank")
+              .join(vif.withColumnRenamed("kept", "vif_kept"), "feature", "left")
+              .join(mi, "feature", "left")
+              .withColumn("selected", F.coalesce(F.col("vif_kept"), F.lit(False))))
+    return _written(report, spark, "feature-selection")

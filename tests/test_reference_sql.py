@@ -28,6 +28,9 @@ CASES = {
     "monthly_volume": (q.monthly_volume, sql.MONTHLY_VOLUME_SQL),
     "box_stats": (q.box_stats, sql.BOX_STATS_SQL),
     "histogram": (q.histogram, sql.HISTOGRAM_SQL),
+    "exogenous_table": (q.exogenous_table, sql.EXOGENOUS_TABLE_SQL),
+    "restrict_calendar": (q.restrict_calendar, sql.RESTRICT_CALENDAR_SQL),
+    "calendar_difference": (q.calendar_difference, sql.CALENDAR_DIFFERENCE_SQL),
 }
 
 

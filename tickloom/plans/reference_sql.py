@@ -301,3 +301,76 @@ SELECT symbol, CAST(bin AS INTEGER) AS bin, lower, upper, CAST(cnt AS BIGINT) AS
        100.0 * cnt / n AS percent, cnt / (n * (upper - lower)) AS density
 FROM c
 """
+
+
+# The exogenous table: clean macro values on the union of dates in the
+# research range, each series filled forward then backward, trimmed.
+EXOGENOUS_CTE = f"""
+{CLEAN_MACRO_CTE},
+ranged AS (
+  SELECT * FROM clean_macro
+  WHERE obs_date >= DATE '2019-01-01' AND obs_date < DATE '2024-08-15'
+),
+grid AS (
+  SELECT d.obs_date, s.series_name, r.value
+  FROM (SELECT DISTINCT obs_date FROM ranged) d
+  CROSS JOIN (SELECT series_name FROM macro_series) s
+  LEFT JOIN ranged r ON r.obs_date = d.obs_date AND r.series_name = s.series_name
+),
+filled AS (
+  SELECT obs_date, series_name,
+    coalesce(last_value(value IGNORE NULLS) OVER (PARTITION BY series_name ORDER BY obs_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             first_value(value IGNORE NULLS) OVER (PARTITION BY series_name ORDER BY obs_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS v
+  FROM grid
+),
+exogenous AS (
+  SELECT obs_date,
+       max(v) FILTER (WHERE series_name = 'interest_rates_10yr') AS interest_rates_10yr,
+       max(v) FILTER (WHERE series_name = 'gold') AS gold,
+       max(v) FILTER (WHERE series_name = 'copper') AS copper,
+       max(v) FILTER (WHERE series_name = 'platinum') AS platinum,
+       max(v) FILTER (WHERE series_name = 'silver') AS silver,
+       max(v) FILTER (WHERE series_name = 'crude_oil') AS crude_oil,
+       max(v) FILTER (WHERE series_name = 'natural_gas') AS natural_gas,
+       max(v) FILTER (WHERE series_name = 'corn') AS corn,
+       max(v) FILTER (WHERE series_name = 'wheat') AS wheat,
+       max(v) FILTER (WHERE series_name = 'volatility_index') AS volatility_index,
+       max(v) FILTER (WHERE series_name = 'exchange_rate_usd_eur') AS exchange_rate_usd_eur,
+       max(v) FILTER (WHERE series_name = 'exchange_rate_usd_jpy') AS exchange_rate_usd_jpy,
+       max(v) FILTER (WHERE series_name = 'sp500') AS sp500,
+       max(v) FILTER (WHERE series_name = 'nasdaq_100') AS nasdaq_100,
+       max(v) FILTER (WHERE series_name = 'dow_jones_industrial_average') AS dow_jones_industrial_average,
+       max(v) FILTER (WHERE series_name = 'consumer_confidence_index') AS consumer_confidence_index,
+       max(v) FILTER (WHERE series_name = 'vanguard_total_world_stock_etf') AS vanguard_total_world_stock_etf,
+       max(v) FILTER (WHERE series_name = 'us_treasury_bond_etf') AS us_treasury_bond_etf
+  FROM filled WHERE obs_date >= DATE '2019-03-14' GROUP BY obs_date
+)"""
+
+EXOGENOUS_TABLE_SQL = f"""
+WITH {EXOGENOUS_CTE}
+SELECT * FROM exogenous
+"""
+
+# Dates of the core indicator table: core symbols' clean bars in the
+# research range, after the warm-up cut.
+CORE_DATES_CTE = """
+core_dates AS (
+  SELECT symbol AS root, bar_date AS obs_date FROM clean_bars
+  WHERE symbol IN (SELECT symbol FROM core_watchlist)
+    AND bar_date >= DATE '2019-03-14' AND bar_date < DATE '2024-08-15'
+)"""
+
+RESTRICT_CALENDAR_SQL = f"""
+WITH {LANDED_CTE}, {EXOGENOUS_CTE}, {CORE_DATES_CTE}
+SELECT c.root, e.*
+FROM core_dates c JOIN exogenous e ON e.obs_date = c.obs_date
+"""
+
+CALENDAR_DIFFERENCE_SQL = f"""
+WITH {LANDED_CTE}, {EXOGENOUS_CTE}, {CORE_DATES_CTE}
+SELECT r.root, e.obs_date
+FROM (SELECT DISTINCT root FROM core_dates) r CROSS JOIN (SELECT obs_date FROM exogenous) e
+WHERE NOT EXISTS (SELECT 1 FROM core_dates c WHERE c.root = r.root AND c.obs_date = e.obs_date)
+"""

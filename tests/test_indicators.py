@@ -120,3 +120,38 @@ def test_panel_plan_has_one_symbol_exchange(spark):
     df = spark.createDataFrame(built_bars(), SCHEMA).repartition(4)
     plan = ind.indicator_panel(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(symbol") <= 1
+
+
+def test_indicator_table_fills_and_trims(spark):
+    from tickloom.plans.tables import indicator_table
+    start = dt.date(2019, 1, 1)
+    rows = [(s, start + dt.timedelta(days=i), *r[2:]) for s in ("AAA",)
+            for i, r in enumerate(built_bars(days=140)[:140])]
+    bars = spark.createDataFrame(rows, SCHEMA)
+    symbols = spark.createDataFrame([("AAA",)], "symbol string")
+    got = {r.bar_date: r for r in indicator_table(bars, symbols, "core").collect()}
+    ordered = sorted((r for r in rows), key=lambda r: r[1])
+    want = brute.panel([dict(zip(["symbol", "bar_date", "open", "high", "low", "close", "volume"], r))
+                        for r in ordered])
+    values = {c: [] for c in names.NUMERIC_COLUMNS}
+    for r, w in zip(ordered, want):
+        base = dict(zip(["open", "high", "low", "close", "volume"], r[2:]))
+        for c in names.NUMERIC_COLUMNS:
+            values[c].append(base[c] if c in base else w[c])
+    for c, vals in values.items():
+        last = None
+        for i, v in enumerate(vals):                  # forward fill
+            if v is None:
+                vals[i] = last
+            else:
+                last = v
+        first = next((v for v in vals if v is not None), None)
+        vals[:] = [first if v is None else v for v in vals]   # leading gap
+    trim = dt.date(2019, 3, 14)
+    kept = [i for i, r in enumerate(ordered) if r[1] >= trim]
+    assert sorted(got) == [ordered[i][1] for i in kept]
+    for i in kept:
+        g = got[ordered[i][1]]
+        assert g.role == "core"
+        for c in names.NUMERIC_COLUMNS:
+            assert_close(g[c], values[c][i], f"{ordered[i][1]} {c}")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,26 +57,39 @@ def ema_recurrence(x: np.ndarray, span: float) -> np.ndarray:
 EMA_OUTPUTS = ["ema_12", "ema_26", "ema_50", "macd", "macd_signal", "macd_hist"]
 
 
-def _ema_arrow(table: pa.Table) -> pa.Table:
-    table = table.sort_by(ORDER)
-    close = table.column("close").to_numpy(zero_copy_only=False).astype(float)
-    e12 = ema_recurrence(close, 12)
-    e26 = ema_recurrence(close, 26)
-    e50 = ema_recurrence(close, 50)
-    macd = e12 - e26
-    signal = ema_recurrence(macd, 9)
-    hist = macd - signal
-    for name, arr in zip(EMA_OUTPUTS, (e12, e26, e50, macd, signal, hist)):
-        table = table.append_column(
-            name, pa.array(arr, type=pa.float64(), from_pandas=True))
-    return table
-
-
-def with_ema(bars: DataFrame) -> DataFrame:
-    """Add ema_12, ema_26, ema_50 and the MACD line, signal and histogram."""
+def _ema_arrow(fill=()):
+    """Arrow task for one symbol: the exponential averages and MACD, then
+    (for the columns in ``fill``) a forward fill and a leading backward fill
+    in date order."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by(ORDER).combine_chunks()
+        close = table.column("close").to_numpy(zero_copy_only=False).astype(float)
+        e12 = ema_recurrence(close, 12)
+        e26 = ema_recurrence(close, 26)
+        e50 = ema_recurrence(close, 50)
+        macd = e12 - e26
+        signal = ema_recurrence(macd, 9)
+        hist = macd - signal
+        for name, arr in zip(EMA_OUTPUTS, (e12, e26, e50, macd, signal, hist)):
+            table = table.append_column(
+                name, pa.array(arr, type=pa.float64(), from_pandas=True))
+        for c in fill:
+            i = table.schema.get_field_index(c)
+            filled = pc.fill_null_backward(pc.fill_null_forward(table.column(i)))
+            table = table.set_column(i, c, filled)
+        return table
+    return run
+
+
+def with_ema(bars: DataFrame, fill=()) -> DataFrame:
+    """Add ema_12, ema_26, ema_50 and the MACD line, signal and histogram.
+
+    Columns named in ``fill`` (which may include the new ones) are filled
+    forward, then their leading gap backward, in the same pass.
+    """
     schema = T.StructType(bars.schema.fields +
                           [T.StructField(c, T.DoubleType()) for c in EMA_OUTPUTS])
-    return bars.groupBy(KEY).applyInArrow(_ema_arrow, schema)
+    return bars.groupBy(KEY).applyInArrow(_ema_arrow(tuple(fill)), schema)
 
 
 def with_bollinger(df: DataFrame, n: int = 50) -> DataFrame:
@@ -199,13 +213,15 @@ def close_vs_ema_exprs():
 PANEL_COLUMNS = ["symbol", "bar_date"] + names.NUMERIC_COLUMNS
 
 
-def indicator_panel(bars: DataFrame, extra=(), carry=()) -> DataFrame:
+def indicator_panel(bars: DataFrame, extra=(), carry=(), fill=()) -> DataFrame:
     """All twenty indicators for every symbol's daily bars.
 
     ``bars`` holds one row per (symbol, bar_date) with the five bar columns.
     Extra columns listed in ``extra`` (intermediate indicators such as
     true_range) are kept in the output, and so are the input columns listed
-    in ``carry`` (constants per symbol, such as its role).
+    in ``carry`` (constants per symbol, such as its role). Columns in
+    ``fill`` are filled forward and then backward within each symbol in the
+    final Arrow pass, which saves a second exchange and window pass.
     """
     base = bars.select("symbol", "bar_date", *names.BAR_COLUMNS, *carry)
     df = with_prev(base)
@@ -219,7 +235,7 @@ def indicator_panel(bars: DataFrame, extra=(), carry=()) -> DataFrame:
     df = with_obv(df)
     # The Arrow pass goes last: its input is then already hash-partitioned by
     # symbol from the windows, so it adds no exchange of its own.
-    df = with_ema(df.drop("_pc", "_ph", "_pl"))
+    df = with_ema(df.drop("_pc", "_ph", "_pl"), fill=fill)
     return df.select(*PANEL_COLUMNS, *extra, *carry)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import names
 from tickloom.operators.indicators import indicator_panel
-from tickloom.operators.windows import fill_forward_back
 from tickloom.sources import bars as bars_src
 from tickloom.sources import macro as macro_src
 from tickloom.sources import universe as universe_src
@@ -96,6 +95,5 @@ def indicator_table(clean: DataFrame, symbols: DataFrame, role: str | None = Non
     if role is not None:
         symbols = symbols.select("symbol").withColumn("role", F.lit(role))
     bars = in_research_range(clean.join(symbols.select("symbol", "role"), "symbol"))
-    panel = indicator_panel(bars, carry=("role",))
-    filled = fill_forward_back(panel, names.NUMERIC_COLUMNS)
+    filled = indicator_panel(bars, carry=("role",), fill=names.NUMERIC_COLUMNS)
     return filled.where(F.col("bar_date") >= F.lit(names.TRIM_FROM).cast("date"))

@@ -1,4 +1,11 @@
-"""Session-level helpers: the shared checkpoint folder and lineage cuts."""
+"""Session-level helpers: the shared work folder and lineage cuts.
+
+Jobs that write intermediate or result tables put them under the cluster's
+shared checkpoint folder (``spark.checkpoint.dir``). When a session has no
+checkpoint folder, the warehouse folder (``spark.sql.warehouse.dir``, shared
+by every executor of a cluster) holds a ``tickloom-work`` folder instead.
+The library reads these settings and never changes them.
+"""
 
 from __future__ import annotations
 
@@ -25,17 +32,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df in the shared checkpoint folder so that later stages do
-    not replay its lineage. Without a configured folder the plan is kept."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+def work_root(spark: SparkSession) -> str:
+    base = checkpoint_dir(spark)
+    if base:
+        return base.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tickloom-work"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job run."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    return f"{base.rstrip('/')}/tickloom-{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder in the shared work folder for one job run."""
+    return f"{work_root(spark)}/tickloom-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise df so that later stages do not replay its lineage: a
+    reliable checkpoint when a checkpoint folder is set, else a written
+    table in the shared work folder."""
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = work_dir(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

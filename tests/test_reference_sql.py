@@ -31,6 +31,12 @@ CASES = {
     "exogenous_table": (q.exogenous_table, sql.EXOGENOUS_TABLE_SQL),
     "restrict_calendar": (q.restrict_calendar, sql.RESTRICT_CALENDAR_SQL),
     "calendar_difference": (q.calendar_difference, sql.CALENDAR_DIFFERENCE_SQL),
+    "atr": (q.atr, sql.ATR_SQL),
+    "adx": (q.adx, sql.ADX_SQL),
+    "cci": (q.cci, sql.CCI_SQL),
+    "stochastic": (q.stochastic, sql.STOCHASTIC_SQL),
+    "obv": (q.obv, sql.OBV_SQL),
+    "returns": (q.returns, sql.RETURNS_SQL),
 }
 
 

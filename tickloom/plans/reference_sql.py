@@ -374,3 +374,120 @@ SELECT r.root, e.obs_date
 FROM (SELECT DISTINCT root FROM core_dates) r CROSS JOIN (SELECT obs_date FROM exogenous) e
 WHERE NOT EXISTS (SELECT 1 FROM core_dates c WHERE c.root = r.root AND c.obs_date = e.obs_date)
 """
+
+# Previous row's close, high and low per symbol, and the true range.
+PREV_CTE = """
+prev AS (
+  SELECT symbol, bar_date, open, high, low, close, volume,
+         lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) AS pc,
+         lag(high) OVER (PARTITION BY symbol ORDER BY bar_date) AS ph,
+         lag(low) OVER (PARTITION BY symbol ORDER BY bar_date) AS pl
+  FROM clean_bars
+),
+tr AS (
+  SELECT *, CASE WHEN high - low IS NULL AND abs(high - pc) IS NULL AND abs(low - pc) IS NULL THEN NULL
+                 ELSE greatest(coalesce(high - low, -1e308), coalesce(abs(high - pc), -1e308),
+                               coalesce(abs(low - pc), -1e308)) END AS true_range
+  FROM prev
+)"""
+
+ATR_SQL = f"""
+WITH {LANDED_CTE}, {PREV_CTE}
+SELECT symbol, bar_date, true_range,
+  CASE WHEN count(true_range) OVER w = 14 THEN avg(true_range) OVER w END AS atr_14
+FROM tr
+WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""
+
+ADX_SQL = f"""
+WITH {LANDED_CTE}, {PREV_CTE},
+dm AS (
+  SELECT *, CASE WHEN high - ph > 0 THEN high - ph ELSE 0.0 END AS pdm,
+            CASE WHEN pl - low > 0 THEN pl - low ELSE 0.0 END AS mdm
+  FROM tr
+),
+s AS (
+  SELECT symbol, bar_date,
+    CASE WHEN count(true_range) OVER w = 14 THEN sum(true_range) OVER w END AS s_tr,
+    sum(pdm) OVER w AS s_p, sum(mdm) OVER w AS s_m
+  FROM dm
+  WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+di AS (
+  SELECT symbol, bar_date, 100 * s_p / nullif(s_tr, 0) AS plus_di, 100 * s_m / nullif(s_tr, 0) AS minus_di
+  FROM s
+),
+dx AS (
+  SELECT *, 100 * abs(plus_di - minus_di) / nullif(plus_di + minus_di, 0) AS dx FROM di
+)
+SELECT symbol, bar_date, plus_di, minus_di, dx,
+  CASE WHEN count(dx) OVER w = 14 THEN avg(dx) OVER w END AS adx_14
+FROM dx
+WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""
+
+CCI_SQL = f"""
+WITH {LANDED_CTE},
+tp AS (SELECT symbol, bar_date, (high + low + close) / 3 AS tp FROM clean_bars),
+m AS (
+  SELECT symbol, bar_date, tp,
+    CASE WHEN count(tp) OVER w = 20 THEN
+      CASE WHEN min(tp) OVER w = max(tp) OVER w THEN min(tp) OVER w ELSE avg(tp) OVER w END END AS m
+  FROM tp
+  WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+d AS (SELECT symbol, bar_date, tp - m AS d FROM m),
+mad AS (
+  SELECT symbol, bar_date, d,
+    CASE WHEN count(abs(d)) OVER w = 20 THEN avg(abs(d)) OVER w END AS mad
+  FROM d
+  WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, bar_date, d / nullif(0.015 * mad, 0) AS cci_20 FROM mad
+"""
+
+STOCHASTIC_SQL = f"""
+WITH {LANDED_CTE},
+hl AS (
+  SELECT symbol, bar_date, close,
+    CASE WHEN count(low) OVER w = 14 THEN min(low) OVER w END AS lo,
+    CASE WHEN count(high) OVER w = 14 THEN max(high) OVER w END AS hi
+  FROM clean_bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+k AS (SELECT symbol, bar_date, 100 * (close - lo) / nullif(hi - lo, 0) AS stoch_k FROM hl)
+SELECT symbol, bar_date, stoch_k,
+  CASE WHEN count(stoch_k) OVER w = 3 THEN avg(stoch_k) OVER w END AS stoch_d
+FROM k
+WINDOW w AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+OBV_SQL = f"""
+WITH {LANDED_CTE}, {PREV_CTE},
+st AS (
+  SELECT symbol, bar_date,
+    CASE WHEN volume IS NULL THEN NULL
+         WHEN close > pc THEN volume WHEN close < pc THEN -volume ELSE 0 END AS step
+  FROM prev
+)
+SELECT symbol, bar_date,
+  CASE WHEN step IS NOT NULL THEN CAST(sum(step) OVER (PARTITION BY symbol ORDER BY bar_date
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) END AS obv
+FROM st
+"""
+
+RETURNS_SQL = f"""
+WITH {CLEAN_MACRO_CTE},
+f AS (
+  SELECT series_name, obs_date,
+    last_value(value IGNORE NULLS) OVER (PARTITION BY series_name ORDER BY obs_date
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ff
+  FROM clean_macro
+),
+r AS (
+  SELECT series_name, obs_date,
+    ff / nullif(lag(ff) OVER (PARTITION BY series_name ORDER BY obs_date), 0) - 1 AS ret
+  FROM f
+)
+SELECT series_name, obs_date, ret, 100 * ret AS roc FROM r
+"""

@@ -42,10 +42,12 @@ def _pair_moments(cols):
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
 
     def run(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
+        # Each Arrow batch is reduced on its own; Spark merges the partials.
+        for pdf in batches:
+            if len(pdf):
+                yield _batch_moments(pdf)
+
+    def _batch_moments(pdf):
         out = []
         for key, g in pdf.groupby("_key", sort=False, dropna=False):
             x = g[cols].to_numpy(dtype=float)
@@ -63,7 +65,7 @@ def _pair_moments(cols):
                 da, db = a - ma, b - mb
                 out.append((key, cols[i], cols[j], n, ma, mb, float(da @ da), float(db @ db),
                             float(da @ db), a.min(), a.max(), b.min(), b.max()))
-        yield pd.DataFrame(out, columns=PAIR_MOMENTS.fieldNames())
+        return pd.DataFrame(out, columns=PAIR_MOMENTS.fieldNames())
 
     return run
 
@@ -71,8 +73,8 @@ def _pair_moments(cols):
 def correlation_long(df: DataFrame, columns, key: str | None = None) -> DataFrame:
     """Pearson r of every ordered column pair, diagonal included, per key.
 
-    Each partition reduces its rows to centred moments per (key, pair) in one
-    vectorised Arrow task; Spark then merges the partial moments per (key,
+    Each Arrow batch of a partition is reduced to centred moments per (key,
+    pair) with numpy; Spark then merges the partial moments per (key,
     pair) with the parallel-variance formula, so only a few numbers per
     partition and pair are shuffled. r is NULL with fewer than two complete
     rows or when either column is constant on them; the mirror half of the

@@ -150,3 +150,18 @@ def test_top_symbols_example(spark):
                                    "symbol string, total_score double")
     out = scr.top_symbols(scores, 2).orderBy("score_rank").collect()
     assert [(r.symbol, r.score_rank) for r in out] == [("b", 1), ("c", 2)]
+
+
+def test_box_stats_percentile_whiskers(spark):
+    rnd = random.Random(21)
+    closes = [100.0]
+    for _ in range(200):
+        closes.append(closes[-1] * (1 + rnd.gauss(0, 0.02)))
+    df = returns_frame(spark, closes)
+    got = eda.box_stats(df, whis=(5, 95)).collect()[0]
+    x = np.array([closes[i] / closes[i - 1] - 1 for i in range(1, len(closes))])
+    lo, hi = np.percentile(x, [5, 95])
+    assert got.whisker_low == pytest.approx(lo, rel=1e-12)
+    assert got.whisker_high == pytest.approx(hi, rel=1e-12)
+    assert got.outliers_low == int((x < lo).sum()) and got.outliers_high == int((x > hi).sum())
+    assert got.q1 == pytest.approx(np.percentile(x, 25), rel=1e-12)

@@ -265,26 +265,35 @@ def kde(bars: DataFrame, points: int = KDE_POINTS, key="symbol", chunk: int = KD
                     (F.col("s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density")))
 
 
-def box_stats(bars: DataFrame, key="symbol") -> DataFrame:
-    """Quartiles, 1.5-IQR whiskers and outlier counts of daily returns.
-
-    Quartiles are exact (``percentile`` interpolates at 1 + q(n - 1)); a
-    symbol's returns are bounded by its trading days. Quartiles and whiskers
-    are whole-partition window aggregates and the counts a grouped
-    aggregate on the same key, so the job has one exchange.
+def box_stats(bars: DataFrame, key="symbol", whis=1.5) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of daily returns.
+
+    ``whis`` is either the IQR multiple (1.5: whiskers at the most extreme
+    values within q1 - 1.5 iqr and q3 + 1.5 iqr) or a pair of percentiles
+    such as (5, 95), which puts the whiskers at those percentiles. Quartiles
+    are exact (``percentile`` interpolates at 1 + q(n - 1)); a symbol's
+    returns are bounded by its trading days. Quartiles and whiskers are
+    whole-partition window aggregates and the counts a grouped aggregate on
+    the same key, so the job has one exchange.
     """
     vals = daily_returns(bars, key)
     w = Window.partitionBy(key)
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).over(w)
+    qs = [0.25, 0.5, 0.75]
+    if isinstance(whis, (tuple, list)):
+        qs += [whis[0] / 100.0, whis[1] / 100.0]
+    q = F.percentile("x", F.array(*[F.lit(v) for v in qs])).over(w)
     vals = vals.withColumn("_q", q)
     vals = vals.withColumns({"q1": F.col("_q")[0], "median": F.col("_q")[1], "q3": F.col("_q")[2]})
     vals = vals.withColumn("iqr", F.col("q3") - F.col("q1"))
-    low_fence = F.col("q1") - 1.5 * F.col("iqr")
-    high_fence = F.col("q3") + 1.5 * F.col("iqr")
-    vals = vals.withColumns({
-        "whisker_low": F.min(F.when(F.col("x") >= low_fence, F.col("x"))).over(w),
-        "whisker_high": F.max(F.when(F.col("x") <= high_fence, F.col("x"))).over(w),
-    })
+    if isinstance(whis, (tuple, list)):
+        vals = vals.withColumns({"whisker_low": F.col("_q")[3], "whisker_high": F.col("_q")[4]})
+    else:
+        low_fence = F.col("q1") - whis * F.col("iqr")
+        high_fence = F.col("q3") + whis * F.col("iqr")
+        vals = vals.withColumns({
+            "whisker_low": F.min(F.when(F.col("x") >= low_fence, F.col("x"))).over(w),
+            "whisker_high": F.max(F.when(F.col("x") <= high_fence, F.col("x"))).over(w),
+        })
     return (vals.groupBy(key)
             .agg(F.count(F.lit(1)).alias("n"), F.first("q1").alias("q1"),
                  F.first("median").alias("median"), F.first("q3").alias("q3"),

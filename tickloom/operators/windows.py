@@ -106,28 +106,36 @@ def fill_forward_back(df: DataFrame, columns, key="symbol", order="bar_date") ->
 def interpolate_linear(df: DataFrame, columns, key="symbol", order="bar_date") -> DataFrame:
     """Fill inner gaps linearly by row position, edges with the nearest value.
 
-    The previous and next known (value, row number) come from two running
-    frames, one in each direction, so the cost is linear in the series.
+    The previous and next known (row number, value) of each column come
+    from running frames, one in each direction, as one struct per column, so
+    the cost is linear in the series. All ascending frames run first; the
+    descending ones run in chunks of ``FILL_CHUNK`` columns, and each chunk
+    is finished (and its helpers dropped) before the next, which keeps rows
+    narrow while sorting once per direction.
     """
     keys = [key] if isinstance(key, str) else list(key)
     fwd = Window.partitionBy(*keys).orderBy(F.col(order).asc())
     bwd = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    columns = list(columns)
     df = df.withColumn("_rn", F.row_number().over(fwd))
-    pieces = {}
-    for c in columns:
+
+    def known(c, w):
         x = F.col(c).cast("double")
-        known_rn = F.when(x.isNotNull(), F.col("_rn"))
-        pieces[f"_pv_{c}"] = F.last(x, ignorenulls=True).over(running(fwd))
-        pieces[f"_pi_{c}"] = F.last(known_rn, ignorenulls=True).over(running(fwd))
-        pieces[f"_nv_{c}"] = F.last(x, ignorenulls=True).over(running(bwd))
-        pieces[f"_ni_{c}"] = F.last(known_rn, ignorenulls=True).over(running(bwd))
-    df = df.withColumns(pieces)
-    out = {}
-    for c in columns:
-        pv, pi, nv, ni = (F.col(f"_{p}_{c}") for p in ("pv", "pi", "nv", "ni"))
-        inner = pv + (nv - pv) * (F.col("_rn") - pi) / (ni - pi)
-        out[c] = (F.when(F.col(c).isNotNull(), F.col(c).cast("double"))
-                  .when(pv.isNotNull() & nv.isNotNull(), inner)
-                  .otherwise(F.coalesce(pv, nv)))
-    df = df.withColumns(out)
-    return df.drop("_rn", *pieces.keys())
+        point = F.when(x.isNotNull(), F.struct(F.col("_rn").alias("i"), x.alias("v")))
+        return F.last(point, ignorenulls=True).over(running(w))
+
+    for i in range(0, len(columns), FILL_CHUNK):
+        df = df.withColumns({f"_p_{c}": known(c, fwd) for c in columns[i:i + FILL_CHUNK]})
+    for i in range(0, len(columns), FILL_CHUNK):
+        chunk = columns[i:i + FILL_CHUNK]
+        df = df.withColumns({f"_n_{c}": known(c, bwd) for c in chunk})
+        out = {}
+        for c in chunk:
+            p, n = F.col(f"_p_{c}"), F.col(f"_n_{c}")
+            pv, pi, nv, ni = p["v"], p["i"], n["v"], n["i"]
+            inner = pv + (nv - pv) * (F.col("_rn") - pi) / (ni - pi)
+            out[c] = (F.when(F.col(c).isNotNull(), F.col(c).cast("double"))
+                      .when(p.isNotNull() & n.isNotNull(), inner)
+                      .otherwise(F.coalesce(pv, nv)))
+        df = df.withColumns(out).drop(*[f"_p_{c}" for c in chunk], *[f"_n_{c}" for c in chunk])
+    return df.drop("_rn")

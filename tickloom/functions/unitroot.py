@@ -108,11 +108,19 @@ def adf(y: np.ndarray, constant: bool = True, lags: int | None = None) -> UnitRo
         return UnitRoot(None, None, None, "too_short")
     n_diff = len(y) - 1
     rows = n_diff - k_max
+    # The candidate models are nested: [const], y(t-1), dy(t-1..t-k). One QR
+    # of the widest design gives every model's RSS as the tail of R's last
+    # column, so the lag search costs one factorisation.
+    dy, x = _design(y, k_max, rows, constant)
+    lead = [x.shape[1] - 1, 0] if constant else [0]
+    ordered = x[:, lead + list(range(1, k_max + 1))]
+    r = np.linalg.qr(np.column_stack([ordered, dy]), mode="r")
+    tail = r[:, -1] ** 2
     best = None
     for k in range(k_max + 1):
-        dy, x = _design(y, k, rows, constant)
-        _, rss, _ = _ols(dy, x)
-        aic = rows * math.log(rss / rows) + 2 * x.shape[1] if rss > 0 else -math.inf
+        p = len(lead) + k
+        rss = float(tail[p:].sum())
+        aic = rows * math.log(rss / rows) + 2 * p if rss > 0 else -math.inf
         if best is None or aic < best[0]:
             best = (aic, k)
     k = best[1]

@@ -529,8 +529,9 @@ def _tree_rows(spark, folder):
     return _written(tr.tree_rows(core, secondary, pairs), spark, "tree-rows")
 
 
-def _tree_results(spark, folder):
-    return _written(tr.pair_results(_tree_rows(spark, folder)), spark, "tree-results")
+def _tree_results(spark, folder, unlimited=False):
+    return _written(tr.pair_results(_tree_rows(spark, folder), unlimited=unlimited), spark,
+                    "tree-results")
 
 
 def contiguous_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,7 +541,7 @@ def contiguous_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Unlimited tree per pair on its train rows: size, depth and train MSE."""
-    r = _tree_results(spark, folder)
+    r = _tree_results(spark, folder, unlimited=True)
     return r.where(F.col("r.fit").isNotNull()).select(
         "root", "partner", "r.fit.n_train", "r.fit.n_leaves", "r.fit.depth", "r.fit.train_mse")
 

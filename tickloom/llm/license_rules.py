@@ -176,8 +176,9 @@ MPL-2.0 | mozilla | this source code form is subject to the terms of the mozilla
 CC0-1.0 | waived | (?:has|have) waived all copyright and related or neighboring rights under (?:a )?public domain
 Unlicense | unencumbered | free and unencumbered software released into the public domain
 """
-# What a text must hold for any signature to match.
-ANCHOR = r"licen[cs]e|clause bsd|creative commons|spdx|gpl|\bcc by|cc0|wtfpl|public domain|permission notice|open source agreement"
+# One of these stands in every text that any signature matches.
+ANCHORS = ("licens", "licenc", "spdx", "gpl", " cc by", "cc0", "wtfpl", "clause bsd", "creative commons",
+           "public domain", "permission notice", "open source agreement")
 
 
 def signatures() -> list[Signature]:

@@ -8,12 +8,14 @@ are dropped; of several at the same place the highest priority stays.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.license_rules import ANCHOR, Signature, signatures
+from tickloom.llm.license_rules import ANCHORS, Signature, signatures
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 FINDING = "struct<start:int,end:int,priority:int,label:string,confidence:double>"
@@ -28,23 +30,33 @@ def spaced_words(text: Column | str) -> Column:
     return F.when(words == "", "").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
 
 
+def has_anchor(words: Column) -> Column:
+    return reduce(or_, [F.contains(words, F.lit(anchor)) for anchor in ANCHORS])
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for each row, however often
+    ``use`` and the functions inside it refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def places(words: Column, pattern: Column) -> Column:
     """(start, end) of all matches, counted in words: marks are put around each
     match, and a mark's index less the marks before it is a word's index."""
     full = F.concat(F.lit(" ("), pattern, F.lit(")(?= )"))
     marked = F.split(F.ltrim(F.regexp_replace(words, full, F.lit(" < $1 >"))), " ")
     ends = F.filter(F.transform(marked, lambda w, i: F.when(w.isin("<", ">"), i)), lambda i: i.isNotNull())
-    own = F.transform(ends, lambda at, i: at - i)
-    pairs = F.arrays_zip(own.alias("start"), F.slice(own, 2, F.greatest(F.size(own), F.lit(1))).alias("end"))
-    return F.filter(pairs, lambda pair, i: i % 2 == 0)
+    return once(F.transform(ends, lambda at, i: at - i), lambda own: F.filter(
+        F.arrays_zip(own.alias("start"), F.slice(own, 2, F.greatest(F.size(own), F.lit(1))).alias("end")),
+        lambda pair, i: i % 2 == 0))
 
 
 def findings(words: Column, rules: Sequence[Signature]) -> Column:
     """All matches of all signatures whose keyword the text has."""
     table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(Signature._fields, r, strict=True)]) for r in rules])
     keywords = F.array(*[F.lit(k) for k in sorted({r.keyword for r in rules})])
-    present = F.array_intersect(keywords, F.split(words, " "))
-    fetched = F.filter(table, lambda r: F.array_contains(present, r["keyword"]))
+    fetched = once(F.array_intersect(keywords, F.split(words, " ")),
+                   lambda present: F.filter(table, lambda r: F.array_contains(present, r["keyword"])))
     return F.flatten(F.transform(fetched, lambda r: F.transform(
         places(words, r["pattern"]),
         lambda p: F.struct(p["start"], p["end"], r["priority"].alias("priority"),
@@ -77,7 +89,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Signature] | None = None, id_
     words = docs.select(F.col(id_col).alias("id"), spaced_words(text_col).alias("words"))
     counted = F.greatest(F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) - 1, F.lit(0))
     found = words.select("id", counted.cast("long").alias("n_words"),
-                         F.when(F.col("words").rlike(ANCHOR), findings(F.col("words"), rules or signatures()))
+                         F.when(has_anchor(F.col("words")), findings(F.col("words"), rules or signatures()))
                          .otherwise(none).cast(f"array<{FINDING}>").alias("found"))
     return found.select(F.col("id").alias(id_col), "n_words", "found",
                         F.when(F.size("found") > 0, outermost(F.col("found"))).otherwise(none).alias("kept"))

@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import in_groups
 from tickloom.llm.training_sample import sample_by_label
 
 SPAN = 12
-UNITS = 10
+UNITS = 8
 SAMPLE_DOCS = 300  # of each language, one passage of each
 PASSAGE = 2_000  # characters, from a hashed place in the text
 STEPS, WORDS_A_STEP = 900, 256
-CACHE_WORDS = 150_000
+CACHE_SPANS = 250_000
+GROUP_BYTES = 1 << 21  # of text labelled together
 SPANS = re.compile(rb"\S{1,%d}" % SPAN)
 UNKNOWN = "und"
 
@@ -160,6 +162,33 @@ def has_letter(text: bytes) -> bool:
     return re.search(rb"[A-Za-z]", text) is not None or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
+class SpanLabels:
+    """Labels of whole texts; each distinct span lately seen is run once."""
+
+    def __init__(self, tagger: ByteTagger):
+        self.tagger = tagger
+        self.rows: dict[bytes, int] = {}
+        self.sums = np.zeros((0, len(tagger.languages)), np.float32)
+
+    def shares(self, texts: list[bytes]) -> np.ndarray:
+        """Mean probabilities (text, language) over all positions of each text."""
+        total, size = np.zeros((len(texts), len(self.tagger.languages))), np.zeros(len(texts))
+        parts = ((i, t[at:at + GROUP_BYTES]) for i, t in enumerate(texts) for at in range(0, len(t), GROUP_BYTES))
+        for group in in_groups(parts, GROUP_BYTES, lambda part: len(part[1])):
+            split = [SPANS.findall(text.lower()) for _, text in group]
+            spans = set().union(*split)
+            new = list(spans - self.rows.keys())
+            if len(self.rows) + len(new) > CACHE_SPANS:
+                self.rows, self.sums, new = {}, self.sums[:0], list(spans)
+            if new:
+                self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+                self.sums = np.concatenate([self.sums, self.tagger.span_sums(new)])
+            for (i, _), found in zip(group, split, strict=True):
+                total[i] += self.sums[list(map(self.rows.__getitem__, found))].sum(0, dtype=float) if found else 0
+                size[i] += sum(map(len, found))
+        return total / np.maximum(size, 1)[:, None]
+
+
 def identify_language(text: Column | str, tagger: ByteTagger | None) -> Column:
     """Struct (lang, score) for whole texts; the score is the mean probability
     of the language over all positions. A text that is null or has no letter,
@@ -167,29 +196,15 @@ def identify_language(text: Column | str, tagger: ByteTagger | None) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[bytes, int] = {}
-        sums = np.zeros((0, len(tagger.languages) if tagger else 1), np.float32)
-        for texts in batches:
-            langs, scores = [], []
-            for value in texts.cast(pa.binary()):
-                text = value.as_py()
-                if not tagger or not text or not has_letter(text):
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                total, size = np.zeros(len(tagger.languages)), 0
-                for at in range(0, len(text), 1 << 20):  # a very long text goes piece by piece
-                    spans = SPANS.findall(text[at:at + (1 << 20)].lower())
-                    if new := list(set(spans).difference(known)):
-                        if len(known) > CACHE_WORDS:
-                            known, sums, new = {}, sums[:0], list(set(spans))
-                        known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                        sums = np.concatenate([sums, tagger.span_sums(new)])
-                    total += sums[[known[s] for s in spans]].sum(0, dtype=float)
-                    size += sum(map(len, spans))
-                best = int(np.argmax(total))
-                langs.append(tagger.languages[best])
-                scores.append(min(1.0, float(total[best] / size)))
+        labels = SpanLabels(tagger) if tagger else None
+        for column in batches:
+            texts = [v.as_py() or b"" for v in column.cast(pa.binary())]
+            langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            known = [i for i, t in enumerate(texts) if has_letter(t)] if tagger else []
+            if known:
+                shares = labels.shares([texts[i] for i in known])
+                langs[known] = np.array(tagger.languages, object)[shares.argmax(1)]
+                scores[known] = np.minimum(shares.max(1), 1)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return identify(text)

@@ -16,7 +16,7 @@ import codecs
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from tickloom.llm.batches import in_groups
+
 END_ID = 1  # closes every document
 ROUND_TOKENS = 1 << 23  # packed together: 32 MB of ids
 GROUP_BYTES = 1 << 21  # of text tokenised together
@@ -91,19 +93,6 @@ class TextTokens:
         return [self.encode_odd(t) if o else b"".join(map(look_up, p)) for t, o, p in zip(texts, odd, split, strict=True)]
 
 
-def in_groups(values: Iterable[bytes], limit: int) -> Iterator[list[bytes]]:
-    """Runs of values that together just exceed ``limit`` bytes."""
-    group, size = [], 0
-    for value in values:
-        group.append(value)
-        size += len(value)
-        if size > limit:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 class OpenWindows:
     """Open windows by remaining room; a segment tree finds the tightest fit."""
 

@@ -134,7 +134,7 @@ def test_connected_components_match_union_find(spark):
              ("Q", "a", "z"), ("Q", "y", "x")]
     graph = spark.createDataFrame(edges, "root string, node_a string, node_b string")
     got = {(r.root, r.node): (r.component, r.size)
-           for r in co.connected_components(graph).collect()}
+           for r in co.chain_components(graph).collect()}
     parent = {}
 
     def find(k):

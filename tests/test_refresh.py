@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import frame_problems
 from tickloom.plans import incremental as inc
 from tickloom.plans.tables import Landing
+from tickloom.session import cut_lineage
 from tickloom.sources import bars as bars_src
 from tickloom.sources import refresh
 from tickloom.streaming import landing as streaming
@@ -91,6 +92,10 @@ def test_stream_in_batches_with_restart(spark, small_folder):
             == bars_src.quarantined_bars(raw).count())
 
 
+def out_bucket(spark, changed):
+    return changed.select(refresh.bucket_of(F.col("symbol"))).first()[0]
+
+
 def test_incremental_indicators_equal_rebuild(spark, small_folder):
     t = Landing(spark, small_folder)
     raw = t.price_bars()
@@ -104,7 +109,7 @@ def test_incremental_indicators_equal_rebuild(spark, small_folder):
     staging = f"{root}/staging/b1"
     merged = refresh.merge_batch(spark, table, batch, staging)
     changed = refresh.changed_symbols(spark, staging)
-    out = inc.refresh_indicators(spark, t, merged, changed, path)
+    out = inc.refresh_indicators(spark, t, merged, changed, path, f"{staging}/indicators")
     rebuilt = t.indicator_rows()
     assert frame_problems(out.select(*rebuilt.columns).toPandas(), rebuilt.toPandas()) == []
     # Symbols without changed bars keep their stored rows.
@@ -113,5 +118,10 @@ def test_incremental_indicators_equal_rebuild(spark, small_folder):
     a = stored_before[stored_before.symbol.isin(unchanged)]
     b = now[now.symbol.isin(unchanged)][list(stored_before.columns)]
     assert frame_problems(a, b) == []
-    rerun = inc.refresh_indicators(spark, t, merged, changed, path)
+    # A run that stopped while it replaced buckets is resumed: one bucket is emptied here.
+    lost = spark.read.parquet(path).where(F.col("bucket") == out_bucket(spark, changed))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cut_lineage(lost.limit(1)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    rerun = inc.refresh_indicators(spark, t, merged, changed, path, f"{staging}/indicators")
     assert frame_problems(rerun.select(*rebuilt.columns).toPandas(), rebuilt.toPandas()) == []

@@ -14,12 +14,13 @@ list, so pairs without enough common dates still get a row.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickloom.functions import names
 from tickloom.functions import unitroot as ur
+from tickloom.operators.components import connected_components
 
 MIN_COMMON = 20
 SCREEN_P = 0.05
@@ -105,14 +106,14 @@ def pair_tests(ys: DataFrame, xs: DataFrame, pairs: DataFrame, min_obs: int = 0,
             .withColumn("status", F.coalesce("status", short)))
 
 
-def list_pairs(left_ids: list[str], right: DataFrame, right_col="id") -> DataFrame:
-    """Every (y_id from a small list, x_id from a table) pair, by exploding
-    the small list over the table's distinct ids."""
+def list_pairs(left_ids: Column, right: DataFrame, right_col="id") -> DataFrame:
+    """Every (y_id from an array, x_id from a table) pair, by exploding the
+    array over the table's distinct ids."""
     ids = right.select(F.col(right_col).alias("x_id")).distinct()
-    return ids.select(F.explode(F.array(*[F.lit(i) for i in left_ids])).alias("y_id"), "x_id")
+    return ids.select(F.explode(left_ids).alias("y_id"), "x_id")
 
 
-def engle_granger(core_table: DataFrame, roots: list[str]) -> DataFrame:
+def engle_granger(core_table: DataFrame, roots: Column) -> DataFrame:
     """Every ordered pair of different core symbols; y is the first."""
     c = closes(core_table)
     pairs = list_pairs(roots, c).where(F.col("y_id") != F.col("x_id"))
@@ -126,7 +127,7 @@ def _flag(df: DataFrame, threshold: float) -> DataFrame:
 
 
 def coint_screen_stocks(core_table: DataFrame, secondary_table: DataFrame,
-                        roots: list[str]) -> DataFrame:
+                        roots: Column) -> DataFrame:
     """Each core root (y) against each secondary symbol (x)."""
     ys, xs = closes(core_table), closes(secondary_table)
     out = pair_tests(ys, xs, list_pairs(roots, xs), MIN_COMMON, broadcast_ys=True)
@@ -143,13 +144,11 @@ def series_values(exo_long: DataFrame) -> DataFrame:
 
 
 def coint_screen_exogenous(core_table: DataFrame, exo_long: DataFrame,
-                           roots: list[str], series=names.MACRO_SERIES) -> DataFrame:
+                           roots: Column) -> DataFrame:
     """Each core root against each macro series on the root's trading days."""
     ys = closes(core_table)
-    pairs = F.broadcast(core_table.sparkSession.createDataFrame(
-        [(r, s) for r in roots for s in series], "y_id string, x_id string"))
-    out = _flag(pair_tests(ys, series_values(exo_long), pairs, MIN_COMMON, broadcast_ys=True),
-                SCREEN_P)
+    values = series_values(exo_long)
+    out = _flag(pair_tests(ys, values, list_pairs(roots, values), MIN_COMMON, broadcast_ys=True), SCREEN_P)
     return out.select(F.col("y_id").alias("root"), F.col("x_id").alias("series_name"),
                       "t_stat", "p_value", "crit_1", "crit_5", "crit_10", "nobs", "status",
                       "cointegrated")
@@ -199,7 +198,7 @@ def expand_layer(edges: DataFrame, layer: int, pair_stats: DataFrame,
     stats = pair_stats.select(F.col("y_id").alias("parent"), F.col("x_id").alias("candidate"),
                               "t_stat", "p_value")
     tested = (frontier.join(stats, "parent")
-              .join(F.broadcast(candidates), "candidate"))
+              .join(candidates, "candidate"))
     seen = edges.select("root", F.least("parent", "child").alias("_a"),
                         F.greatest("parent", "child").alias("_b")).distinct()
     tested = (tested.where((F.col("candidate") != F.col("parent")) &
@@ -228,13 +227,9 @@ def expand_layer(edges: DataFrame, layer: int, pair_stats: DataFrame,
 def frontier_pairs(edges: DataFrame, layer: int, candidates: DataFrame) -> DataFrame:
     """(y_id, x_id) tests needed to grow ``layer``: each distinct stock child
     of the layer before (over all roots) against every candidate."""
-    parents = [r.child for r in edges.where((F.col("layer") == layer - 1) &
-                                            (F.col("child_kind") == "stock"))
-               .select("child").distinct().collect()]
-    if not parents:
-        return None
-    pairs = list_pairs(parents, candidates, "candidate")
-    return pairs.where(F.col("y_id") != F.col("x_id"))
+    parents = (edges.where((F.col("layer") == layer - 1) & (F.col("child_kind") == "stock"))
+               .agg(F.collect_set("child")).scalar())
+    return list_pairs(parents, candidates, "candidate").where(F.col("y_id") != F.col("x_id"))
 
 
 # Chain graphs ----------------------------------------------------------------------------
@@ -256,31 +251,10 @@ def chain_graph(edges: DataFrame) -> DataFrame:
                     "degree_a", "degree_b"))
 
 
-def connected_components(graph: DataFrame, cut=lambda df: df, max_rounds: int = 10_000) -> DataFrame:
-    """Smallest-label propagation per root until no label changes.
-
-    Each round joins every node's label to its neighbours and keeps the
-    minimum; labels only fall, so the loop ends after at most the graph's
-    diameter rounds. ``cut`` materialises each round's labels so that the
-    plan does not grow with the number of rounds.
-    """
-    adj = (graph.select("root", F.col("node_a").alias("node"), F.col("node_b").alias("other"))
-           .unionByName(graph.select("root", F.col("node_b").alias("node"),
-                                     F.col("node_a").alias("other"))))
-    labels = cut(adj.groupBy("root", "node").agg(F.least(F.col("node"), F.min("other"))
-                                                 .alias("component")))
-    for _ in range(max_rounds):
-        pushed = (adj.join(labels.select("root", F.col("node").alias("other"),
-                                         F.col("component").alias("_c")), ["root", "other"])
-                  .groupBy("root", "node").agg(F.min("_c").alias("_c")))
-        updated = (labels.join(pushed, ["root", "node"], "left")
-                   .select("root", "node", F.least("component", F.coalesce("_c", "component"))
-                           .alias("component")))
-        updated = cut(updated)
-        changed = (updated.alias("u").join(labels.alias("l"), ["root", "node"])
-                   .where(F.col("u.component") != F.col("l.component")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+def chain_components(graph: DataFrame) -> DataFrame:
+    """(root, node, component, size): the component is its smallest node."""
+    ends = graph.select(F.struct("root", F.col("node_a").alias("node")).alias("a"),
+                        F.struct("root", F.col("node_b").alias("node")).alias("b"))
+    labels = connected_components(ends).select("node.root", "node.node", F.col("component.node").alias("component"))
     size = labels.groupBy("root", "component").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return labels.join(size, ["root", "component"]).select("root", "node", "component", "size")

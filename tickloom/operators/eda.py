@@ -116,8 +116,8 @@ def correlation_matrix(table: DataFrame, columns=names.NUMERIC_COLUMNS) -> DataF
     return correlation_long(table, columns, key="symbol")
 
 
-def exogenous_correlation(exo: DataFrame, series=names.MACRO_SERIES) -> DataFrame:
-    return correlation_long(exo, series)
+def exogenous_correlation(exo: DataFrame, series: list[str] | None = None) -> DataFrame:
+    return correlation_long(exo, series or [c for c in exo.columns if c != "obs_date"])
 
 
 # Trend line ------------------------------------------------------------------------
@@ -386,8 +386,8 @@ def _stacked(df: DataFrame, name: str, columns, key="symbol") -> DataFrame:
 
 def symbol_report(panel: DataFrame, bars: DataFrame) -> DataFrame:
     """One long table (symbol, section, item, value) per symbol: the close
-    trend, monthly candles, correlations of close with the other columns,
-    and the histogram and box statistics of daily returns."""
+    trend, monthly candles and month-end RSI, correlations of all columns, and
+    the histogram, density and box statistics of daily returns."""
     trend = _stacked(linear_trend(panel), "trend",
                      ["n", "slope", "intercept", "r_value", "p_value", "std_err"])
     candles = monthly_candles(panel)
@@ -395,14 +395,18 @@ def symbol_report(panel: DataFrame, bars: DataFrame) -> DataFrame:
         _section(candles, f"monthly_{c}", F.col("month_end"), F.col(c))
         for c in ("open_first", "high_max", "low_min", "close_last", "volume_sum",
                   "sma_last", "ema_last")]
-    corr = correlation_matrix(panel).where(F.col("col_a") == "close")
-    corr_part = _section(corr, "correlation_with_close", F.col("col_b"), F.col("corr"))
+    rsi = _section(monthly(panel, {"rsi_last": last_known("rsi_14")}), "monthly_rsi_last",
+                   F.col("month_end"), F.col("rsi_last"))
+    corr_part = _section(correlation_matrix(panel), "correlation",
+                         F.concat_ws("/", "col_a", "col_b"), F.col("corr"))
+    density = kde(bars)
+    density_parts = [_section(density, f"return_density_{c}", F.col("point"), F.col(c)) for c in ("x", "density")]
     hist = histogram(bars)
     hist_part = _section(hist, "return_histogram", F.col("bin"), F.col("count"))
     box = _stacked(box_stats(bars), "return_box",
                    ["n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
                     "outliers_low", "outliers_high"])
     out = trend
-    for part in monthly_parts + [corr_part, hist_part, box]:
+    for part in monthly_parts + density_parts + [rsi, corr_part, hist_part, box]:
         out = out.unionByName(part)
     return out

@@ -176,7 +176,7 @@ def _search(features, alphas, folds, fixed_alpha=None):
         g = {r.group: (r.n, np.asarray(r.gram, dtype=float).reshape(size, size))
              for r in pdf.itertuples()}
         sym = pdf["symbol"].iloc[0]
-        if "all" not in g or g["all"][0] < MIN_TRAIN:
+        if "all" not in g or (fixed_alpha is None and g["all"][0] < MIN_TRAIN):
             return pd.DataFrame(columns=FIT_SCHEMA.fieldNames())
         if fixed_alpha is not None:
             best, cv = fixed_alpha, None

@@ -8,14 +8,12 @@ keeps its own k best and only k rows per task reach the final merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import names
 from tickloom.functions.columns import series_window
 
-MAX_ROOTS = 10_000
-
 
 def score_features(table: DataFrame, key="symbol", order="bar_date") -> DataFrame:
     """The five scoring features of every row: atr_14 three rows back and the
@@ -53,19 +51,17 @@ def screen(table: DataFrame, top: DataFrame, key="symbol") -> DataFrame:
     return table.join(F.broadcast(top.select(key, "total_score", "score_rank")), key)
 
 
-def root_symbols(core_table: DataFrame) -> list[str]:
-    """Distinct core symbols present in a table (a small, fixed watchlist)."""
-    roots = [r.symbol for r in core_table.select("symbol").distinct().limit(MAX_ROOTS + 1).collect()]
-    if len(roots) > MAX_ROOTS:
-        raise ValueError(f"more than {MAX_ROOTS} roots; the watchlist is meant to be small")
-    return sorted(roots)
+def root_symbols(core_table: DataFrame) -> Column:
+    """Array of the core symbols present in a table, as a scalar subquery."""
+    return core_table.agg(F.sort_array(F.collect_set("symbol"))).scalar()
 
 
 def restrict_calendar(exo: DataFrame, core_table: DataFrame,
-                      series=names.MACRO_SERIES) -> DataFrame:
+                      series: list[str] | None = None) -> DataFrame:
     """Exogenous rows on the dates each core root traded."""
     dates = core_table.select(F.col("symbol").alias("root"), F.col("bar_date").alias("obs_date"))
-    return dates.join(exo, "obs_date").select("root", "obs_date", *series)
+    return dates.join(exo, "obs_date").select(
+        "root", "obs_date", *(series or [c for c in exo.columns if c != "obs_date"]))
 
 
 def calendar_difference(exo: DataFrame, core_table: DataFrame) -> DataFrame:
@@ -75,10 +71,6 @@ def calendar_difference(exo: DataFrame, core_table: DataFrame) -> DataFrame:
     with every root by exploding the root list, and the root's own dates are
     removed with an anti join.
     """
-    roots = root_symbols(core_table)
-    if not roots:
-        return exo.select(F.lit(None).cast("string").alias("root"), "obs_date").limit(0)
-    candidates = exo.select(F.explode(F.array(*[F.lit(r) for r in roots])).alias("root"),
-                            "obs_date")
+    candidates = exo.select(F.explode(root_symbols(core_table)).alias("root"), "obs_date")
     have = core_table.select(F.col("symbol").alias("root"), F.col("bar_date").alias("obs_date"))
     return candidates.join(have, ["root", "obs_date"], "left_anti")

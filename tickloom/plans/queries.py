@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions import names
+from tickloom.functions.columns import series_window
 from tickloom.operators import cleaning as clean
 from tickloom.operators import cointegration as co
 from tickloom.operators import eda
@@ -26,7 +27,7 @@ from tickloom.plans import chains
 from tickloom.plans import features as feat
 from tickloom.plans import incremental as inc
 from tickloom.plans.tables import Landing
-from tickloom.session import cut_lineage, work_dir
+from tickloom.session import work_dir
 from tickloom.sources import bars as bars_src
 from tickloom.sources import macro as macro_src
 from tickloom.sources import refresh
@@ -282,7 +283,7 @@ def exogenous_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return eda.linear_trend(Landing(spark, folder).core_indicator_table())
+    return eda.linear_trend(Landing(spark, folder).core_closes())
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,12 +331,12 @@ def screen_universe(spark: SparkSession, folder: str, k: int = 200) -> DataFrame
 
 def restrict_calendar(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
-    return scr.restrict_calendar(t.exogenous_table(), t.core_indicator_table())
+    return scr.restrict_calendar(t.exogenous_table(), t.core_closes())
 
 
 def calendar_difference(spark: SparkSession, folder: str) -> DataFrame:
     t = Landing(spark, folder)
-    return scr.calendar_difference(t.exogenous_table(), t.core_indicator_table())
+    return scr.calendar_difference(t.exogenous_table(), t.core_closes())
 
 
 # Feature tables --------------------------------------------------------------------------
@@ -358,6 +359,16 @@ def exogenous_feature_table(spark: SparkSession, folder: str) -> DataFrame:
                                         work_dir(spark, "exogenous-features"))
 
 
+def exogenous_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of each macro series one to three rows earlier in the exogenous
+    table, long form (obs_date, feature, value)."""
+    lags = F.array(*[F.struct(F.concat("series_name", F.lit(f"_lag_{k}")).alias("feature"),
+                              F.lag("value", k).over(series_window("series_name", "obs_date")).alias("value"))
+                     for k in (1, 2, 3)])
+    long = Landing(spark, folder).exogenous_long()
+    return long.select("obs_date", lags.alias("lags")).select("obs_date", F.inline("lags"))
+
+
 # Incremental landing ------------------------------------------------------------------------
 
 REFRESH_CUTOFF = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
@@ -401,33 +412,33 @@ def incremental_indicator_refresh(spark: SparkSession, folder: str,
     staging = f"{root}/staging/{cutoff:%Y%m%dT%H%M%S}"
     merged = refresh.merge_batch(spark, table, batch, staging)
     return inc.refresh_indicators(spark, t, merged, refresh.changed_symbols(spark, staging),
-                                  indicators)
+                                  indicators, f"{staging}/indicators")
 
 
 # Unit roots and cointegration -------------------------------------------------------------------
 
 def adf_test(spark: SparkSession, folder: str) -> DataFrame:
     """ADF unit-root test of each core symbol's close."""
-    return co.adf_test(Landing(spark, folder).core_indicator_table())
+    return co.adf_test(Landing(spark, folder).core_closes())
 
 
 def engle_granger(spark: SparkSession, folder: str) -> DataFrame:
     """Engle-Granger test of every ordered pair of core symbols."""
-    core = Landing(spark, folder).core_indicator_table()
+    core = Landing(spark, folder).core_closes()
     return co.engle_granger(core, scr.root_symbols(core))
 
 
 def coint_screen_stocks(spark: SparkSession, folder: str) -> DataFrame:
     """Every core root against every secondary symbol."""
     t = Landing(spark, folder)
-    core = t.core_indicator_table()
-    return co.coint_screen_stocks(core, t.secondary_indicator_table(), scr.root_symbols(core))
+    core = t.core_closes()
+    return co.coint_screen_stocks(core, t.secondary_closes(), scr.root_symbols(core))
 
 
 def coint_screen_exogenous(spark: SparkSession, folder: str) -> DataFrame:
     """Every core root against every macro series on the root's calendar."""
     t = Landing(spark, folder)
-    core = t.core_indicator_table()
+    core = t.core_closes()
     return co.coint_screen_exogenous(core, t.exogenous_long(), scr.root_symbols(core))
 
 
@@ -450,15 +461,14 @@ def chain_graph(spark: SparkSession, folder: str) -> DataFrame:
 def chain_connected(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of each root's chain graph."""
     graph = _written(co.chain_graph(coint_chain(spark, folder)), spark, "chain-graph")
-    return co.connected_components(graph, cut=cut_lineage)
+    return co.chain_components(graph)
 
 
 def symbol_eda(spark: SparkSession, folder: str) -> DataFrame:
     """Per-symbol exploratory report of the core symbols, as one long table."""
     t = Landing(spark, folder)
     panel = t.core_indicator_table()
-    bars = t.clean_bars().join(F.broadcast(t.core_symbols()), "symbol", "left_semi")
-    return eda.symbol_report(panel, bars)
+    return eda.symbol_report(panel, t.core_bars())
 
 
 # Ridge baseline ------------------------------------------------------------------------------------
@@ -534,6 +544,12 @@ def _tree_results(spark, folder, unlimited=False):
                     "tree-results")
 
 
+def ridge_partner_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten features of each cointegrated partner beside the root's close on
+    their common dates, written as the table that pair models share."""
+    return _tree_rows(spark, folder).withColumnRenamed("y", "root_close").withColumn("volume", F.col("volume").cast("long"))
+
+
 def contiguous_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Unshuffled 3-fold (train rows) and 5-fold (all rows) assignment per pair."""
     return tr.contiguous_fold_rows(_tree_rows(spark, folder))
@@ -642,8 +658,9 @@ def rank_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_selection_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per lag feature: its elimination rank, VIF and binned mutual
-    information where computed, and whether it is selected; written."""
+    """Per lag feature: its share in the leading principal components, its
+    elimination rank, VIF and binned mutual information where computed, and
+    whether it is selected; written."""
     rows, s = _selection(spark, folder)
     rfe = sel.rfe_select(spark, s)
     vif = _vif(spark, s)
@@ -652,5 +669,7 @@ def feature_selection_report(spark: SparkSession, folder: str) -> DataFrame:
     report = (rfe.withColumnRenamed("kept", "rfe_kept").withColumnRenamed("rank", "rfe_rank")
               .join(vif.withColumnRenamed("kept", "vif_kept"), "feature", "left")
               .join(mi, "feature", "left")
+              .join(spark.createDataFrame(list(zip(s.features, s.explained())),
+                                          "feature string, explained_variance double"), "feature")
               .withColumn("selected", F.coalesce(F.col("vif_kept"), F.lit(False))))
     return _written(report, spark, "feature-selection")

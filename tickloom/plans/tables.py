@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import names
 from tickloom.operators.indicators import indicator_panel
+from tickloom.operators.windows import fill_forward_back
 from tickloom.sources import bars as bars_src
 from tickloom.sources import macro as macro_src
 from tickloom.sources import universe as universe_src
@@ -52,6 +53,22 @@ class Landing:
     def clean_bars(self) -> DataFrame:
         return bars_src.land_bars(self.price_bars())
 
+    def core_bars(self) -> DataFrame:
+        return bars_src.land_bars(self.price_bars(), self.core_symbols())
+
+    def core_closes(self) -> DataFrame:
+        """(symbol, bar_date, close) of the core indicator table, without its indicators."""
+        return filled_closes(self.core_bars())
+
+    def secondary_closes(self) -> DataFrame:
+        return filled_closes(self.clean_bars().join(self.secondary_symbols(), "symbol", "left_semi"))
+
+    def series_names(self) -> list[str]:
+        """Names in the macro series table, a short fixed list, in the usual order."""
+        order = {name: i for i, name in enumerate(names.MACRO_SERIES)}
+        found = {r.series_name for r in self.macro_series().select("series_name").distinct().collect()} - {None}
+        return sorted(found, key=lambda name: (order.get(name, len(order)), name))
+
     def core_symbols(self) -> DataFrame:
         return self.core_watchlist().select("symbol")
 
@@ -59,7 +76,7 @@ class Landing:
         return universe_src.secondary_symbols(self.index_members(), self.core_watchlist())
 
     def core_indicator_table(self) -> DataFrame:
-        return indicator_table(self.clean_bars(), F.broadcast(self.core_symbols()), "core")
+        return indicator_table(self.core_bars(), F.broadcast(self.core_symbols()), "core")
 
     def secondary_indicator_table(self) -> DataFrame:
         return indicator_table(self.clean_bars(), self.secondary_symbols(), "secondary")
@@ -74,10 +91,10 @@ class Landing:
         return indicator_table(self.clean_bars(), self.roles())
 
     def exogenous_long(self) -> DataFrame:
-        return macro_src.exogenous_long(self.macro_observations())
+        return macro_src.exogenous_long(self.macro_observations(), self.series_names())
 
     def exogenous_table(self) -> DataFrame:
-        return macro_src.exogenous_table(self.macro_observations())
+        return macro_src.exogenous_table(self.macro_observations(), self.series_names())
 
 
 def in_research_range(df: DataFrame, date: str = "bar_date") -> DataFrame:
@@ -85,6 +102,14 @@ def in_research_range(df: DataFrame, date: str = "bar_date") -> DataFrame:
                     (F.col(date) < F.lit(names.RANGE_END).cast("date")))
 
 
+def filled_closes(bars: DataFrame) -> DataFrame:
+    """Closes in the research range, filled per symbol and trimmed after the
+    warm-up: what tests, trends and calendars need of an indicator table."""
+    closes = in_research_range(bars.select("symbol", "bar_date", "close"))
+    filled = fill_forward_back(closes, ["close"])
+    return filled.where(F.col("bar_date") >= F.lit(names.TRIM_FROM).cast("date"))
+
+
 def indicator_table(clean: DataFrame, symbols: DataFrame, role: str | None = None) -> DataFrame:
     """Bars of the given symbols in the research range with all indicators,
     filled per symbol and trimmed after the warm-up.

@@ -109,9 +109,15 @@ def latest_per_key(good: DataFrame, keys=("symbol", "bar_date")) -> DataFrame:
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
 
 
-def land_bars(raw: DataFrame) -> DataFrame:
-    """The clean daily bar table: validated, latest fetch per (symbol, bar_date)."""
-    return latest_per_key(good_bars(raw)).select(*BAR_FIELDS)
+def land_bars(raw: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+    """The clean daily bar table: validated, latest fetch per (symbol, bar_date).
+
+    With ``symbols``, a short watchlist, only their rows reach the shuffle.
+    """
+    good = good_bars(raw)
+    if symbols is not None:
+        good = good.join(F.broadcast(symbols.select("symbol")), "symbol", "left_semi")
+    return latest_per_key(good).select(*BAR_FIELDS)
 
 
 def clean_bars(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import move_few_texts_at_once
 from tickloom.llm.exact_dedup import exact_duplicates
 from tickloom.llm.language import identify_language, train_tagger
 from tickloom.llm.license_scan import scan_licenses
@@ -25,6 +26,8 @@ QUALITY_THRESHOLD = 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table, read in a session that moves few texts at once."""
+    move_few_texts_at_once(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

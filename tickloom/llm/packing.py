@@ -30,9 +30,9 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 from tickloom.llm.batches import in_groups
 
 END_ID = 1  # closes every document
-ROUND_TOKENS = 1 << 23  # packed together: 32 MB of ids
+ROUND_TOKENS = 1 << 22  # packed together: 16 MB of ids
 GROUP_BYTES = 1 << 21  # of text tokenised together
-CACHE_PIECES = 250_000
+CACHE_PIECES = 200_000
 # The vocabulary's own split pattern, for lower-case ASCII text with accented
 # Latin-1 letters; text with any character that ODD finds isn't such text.
 PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z\x80-\xff]+|[0-9]|[^\sa-z0-9\x80-\xff]+")

@@ -127,6 +127,8 @@ def adf(y: np.ndarray, constant: bool = True, lags: int | None = None) -> UnitRo
     rows = n_diff - k
     dy, x = _design(y, k, rows, constant)
     _, _, t = _ols(dy, x)
+    if not math.isfinite(t[0]):  # as many terms as rows: nothing is left to judge the fit by
+        return UnitRoot(None, k, rows, "too_short")
     return UnitRoot(float(t[0]), k, rows, "ok")
 
 
@@ -146,15 +148,16 @@ def engle_granger(y: np.ndarray, x: np.ndarray) -> Cointegration:
     n = len(y)
     if n < 3:
         return Cointegration(None, None, None, n, "too_short")
-    design = np.column_stack([np.ones(n), x])
-    beta, rss, _ = _ols(y, design)
-    tss = float(((y - y.mean()) ** 2).sum())
-    r2 = 1.0 - rss / tss if tss > 0 else 1.0
+    crit = critical_values(n - 1, EG_TWO_SERIES_CRIT)
+    # A series that never changes explains nothing beyond the constant.
+    off, dy = x - x.mean(), y - y.mean()
+    slope = 0.0 if x.max() == x.min() else float(off @ dy) / float(off @ off)
+    resid = dy - slope * off
+    tss = float(dy @ dy)
+    r2 = 1.0 - float(resid @ resid) / tss if tss > 0 else 1.0
     if r2 >= PERFECT_FIT_R2:
-        return Cointegration(None, 0.0, None, n, "perfect_fit")
-    resid = y - design @ beta
+        return Cointegration(None, 0.0, crit, n, "perfect_fit")
     res = adf(resid, constant=False)
     if res.status != "ok":
         return Cointegration(None, None, None, n, res.status)
-    return Cointegration(res.t_stat, pvalue(res.t_stat, EG_TWO_SERIES_P),
-                         critical_values(n - 1, EG_TWO_SERIES_CRIT), n, "ok")
+    return Cointegration(res.t_stat, pvalue(res.t_stat, EG_TWO_SERIES_P), crit, n, "ok")

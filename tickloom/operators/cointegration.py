@@ -137,6 +137,30 @@ def coint_screen_stocks(core_table: DataFrame, secondary_table: DataFrame,
                       "cointegrated")
 
 
+def pair_spreads(core_table: DataFrame, secondary_table: DataFrame, screen: DataFrame) -> DataFrame:
+    """Hedge ratio and daily spread of every cointegrated (root, partner).
+
+    Per pair, the root's close is fitted on a constant and the partner's close
+    over all common dates; the spread is what the fit leaves, and its z-score
+    counts population standard deviations. A partner whose close never changes
+    has hedge ratio 0. Pairs with a perfect fit have no z-score, for their
+    spread is rounding alone.
+    """
+    hits = screen.where("cointegrated").select("root", F.col("candidate").alias("partner"), "status")
+    y = closes(core_table).select(F.col("id").alias("root"), "day", F.col("v").alias("y"))
+    x = closes(secondary_table).select(F.col("id").alias("partner"), "day", F.col("v").alias("x"))
+    pair = Window.partitionBy("root", "partner")
+    fitted = (hits.join(x, "partner").join(y, ["root", "day"])
+              .withColumns({"hedge_ratio": F.coalesce(F.regr_slope("y", "x").over(pair), F.lit(0.0)),
+                            "_y": F.avg("y").over(pair), "_x": F.avg("x").over(pair)})
+              .withColumn("spread", F.col("y") - F.col("_y") - F.col("hedge_ratio") * (F.col("x") - F.col("_x"))))
+    spreads = fitted.withColumn("_std", F.stddev_pop("spread").over(pair))
+    sound = (F.col("status") != "perfect_fit") & (F.col("_std") > 0)
+    return spreads.select("root", "partner", F.col("day").alias("bar_date"), "hedge_ratio",
+                          (F.col("_y") - F.col("hedge_ratio") * F.col("_x")).alias("intercept"), "spread",
+                          F.when(sound, F.col("spread") / F.col("_std")).alias("zscore"))
+
+
 def series_values(exo_long: DataFrame) -> DataFrame:
     """(id, day, v) of the filled exogenous table in long form."""
     return exo_long.select(F.col("series_name").alias("id"), F.col("obs_date").alias("day"),

@@ -16,6 +16,7 @@ from tickloom.functions.columns import series_window
 from tickloom.operators import cleaning as clean
 from tickloom.operators import cointegration as co
 from tickloom.operators import eda
+from tickloom.operators import gaps
 from tickloom.operators import indicators as ind
 from tickloom.operators import profile as prof
 from tickloom.operators import ridge as rd
@@ -26,9 +27,10 @@ from tickloom.operators import windows as win
 from tickloom.plans import chains
 from tickloom.plans import features as feat
 from tickloom.plans import incremental as inc
-from tickloom.plans.tables import Landing
+from tickloom.plans.tables import Landing, in_research_range
 from tickloom.session import work_dir
 from tickloom.sources import bars as bars_src
+from tickloom.sources import csv_files
 from tickloom.sources import macro as macro_src
 from tickloom.sources import refresh
 from tickloom.sources import universe as universe_src
@@ -66,6 +68,21 @@ def missing_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return bars_src.missing_symbols(t.fetch_requests(), t.clean_bars())
 
 
+def head_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last fifteen clean bars of every symbol."""
+    bars = Landing(spark, folder).clean_bars()
+    return gaps.head_tail(bars.select(*KEYS, *names.BAR_COLUMNS))
+
+
+def refetch_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Date ranges to request again: trading days inside a symbol's history for
+    which the vendor returned no bar."""
+    t = Landing(spark, folder)
+    start, end = (dt.date.fromisoformat(str(d)) for d in (names.RANGE_START, names.RANGE_END))
+    calendar = gaps.trading_calendar(in_research_range(t.core_bars()), start, end)
+    return gaps.refetch_ranges(in_research_range(t.clean_bars()), calendar)
+
+
 def symbol_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Secondary universe: both index lists, normalised, minus the core symbols."""
     t = Landing(spark, folder)
@@ -347,6 +364,14 @@ def core_feature_table(spark: SparkSession, folder: str) -> DataFrame:
                                    work_dir(spark, "core-features"))
 
 
+def saved_core_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The unscaled core features, saved as headed CSV for notebooks and read
+    back in long form."""
+    wide = csv_files.save_table(feat.core_unscaled(Landing(spark, folder).core_indicator_table()),
+                                work_dir(spark, "core-features-csv"))
+    return wide.unpivot(KEYS, names.STOCK_FEATURES, "feature", "value")
+
+
 def secondary_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """152 scaled features of the secondary indicator table, long form."""
     return feat.secondary_feature_table(Landing(spark, folder).secondary_indicator_table(),
@@ -435,6 +460,14 @@ def coint_screen_stocks(spark: SparkSession, folder: str) -> DataFrame:
     return co.coint_screen_stocks(core, t.secondary_closes(), scr.root_symbols(core))
 
 
+def pair_spreads(spark: SparkSession, folder: str) -> DataFrame:
+    """Hedge ratio, daily spread and its z-score of every cointegrated pair."""
+    t = Landing(spark, folder)
+    core = _written(t.core_closes(), spark, "core-closes")
+    secondary = _written(t.secondary_closes(), spark, "secondary-closes")
+    return co.pair_spreads(core, secondary, co.coint_screen_stocks(core, secondary, scr.root_symbols(core)))
+
+
 def coint_screen_exogenous(spark: SparkSession, folder: str) -> DataFrame:
     """Every core root against every macro series on the root's calendar."""
     t = Landing(spark, folder)
@@ -607,6 +640,12 @@ def partner_trees(spark: SparkSession, folder: str) -> DataFrame:
     return _written(_metric_rows(r), spark, "tree-metrics")
 
 
+def partner_tree_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """One forecast of each core root's close per day, the mean over the trees
+    of its partners, beside the actual close; each pair's forecasts are written."""
+    return tr.combined_forecast(_written(tr.pair_forecasts(_tree_rows(spark, folder)), spark, "pair-forecasts"))
+
+
 # Feature selection -------------------------------------------------------------------------------------
 
 def _selection(spark, folder):

@@ -7,9 +7,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickloom.functions import unitroot as ur
 from tickloom.operators import cointegration as co
+from tickloom.plans import chains
 
 
 def naive_adf(y, constant=True):
@@ -154,3 +156,31 @@ def test_connected_components_match_union_find(spark):
         for m in members:
             assert got[m] == (comp, len(members))
     assert len(got) == len(parent)
+
+
+def test_waves_of_candidates_give_the_edges_of_a_full_search(spark, tmp_path):
+    # Made-up statistics: a pair's p-value follows from the hash of its names.
+    ids = [f"S{i:02d}" for i in range(30)]
+    edges = spark.createDataFrame(
+        [(root, 1, root, child, "stock", -5.0, 0.001) for root in ("R", "S03") for child in ids[4:16]],
+        "root string, layer int, parent string, child string, child_kind string, t_stat double, p_value double")
+    candidates = co.candidate_list(spark.createDataFrame([(i,) for i in ids], "id string"), series=["gold", "oil"])
+    tests = []
+
+    def test(pairs):
+        tests.append(pairs.count())
+        p_value = F.pmod(F.xxhash64("y_id", "x_id"), F.lit(100)) / 2500.0
+        return pairs.select("y_id", "x_id", F.lit(-4.0).alias("t_stat"), p_value.alias("p_value"))
+
+    for layer in (2, 3):
+        parents = co.frontier(edges, layer)
+        every = test(co.wave_pairs(parents, parents, [*ids, "gold", "oil"]))
+        want = {tuple(r) for r in co.expand_layer(edges, layer, every, candidates).collect()}
+        full = tests.pop()
+        tests.clear()
+        new = chains.grow_layer(edges, layer, candidates, test, str(tmp_path / str(layer)), wave=3)
+        assert {tuple(r) for r in new.collect()} == want and want
+        assert len(tests) > 1 and sum(tests) <= full
+        edges = edges.unionByName(new)
+    gained = edges.where("layer > 1").groupBy("root", "parent").count()
+    assert gained.agg(F.max("count")).first()[0] == 5

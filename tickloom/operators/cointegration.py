@@ -1,18 +1,17 @@
 """Unit-root tests, pairwise cointegration screens and cointegration chains.
 
-Series are aligned by joins on the date, pairs are tested one group per
-pair with an Arrow-batched pandas function (``applyInPandas``), and the
-statistic itself comes from the numpy kernel in ``functions.unitroot``.
-A pair's group holds one aligned daily series, bounded by the calendar.
-
-Roots are the core watchlist, a small fixed list: their closes are
-broadcast to pair with every candidate, and the full list of (root,
-candidate) pairs is formed by exploding the root list over the candidate
-list, so pairs without enough common dates still get a row.
+A series becomes one row that holds its days and values, bounded by the
+calendar. A pair is then one row with two series, so joins move pairs rather
+than pairs times days, and each pair is tested in its own group by the numpy
+kernel in ``functions.unitroot``.
+
+Screens pair each candidate with every root by exploding the root list over the
+candidates' rows, so pairs without enough common dates still get a row.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,71 +69,73 @@ def adf_test(table: DataFrame) -> DataFrame:
     return closes(table).groupBy("id").applyInPandas(_adf_group, ADF_SCHEMA)
 
 
-def _pair_group(min_obs: int):
+def series_rows(series: DataFrame, side: str) -> DataFrame:
+    """(id, days, values) of each (id, day, v) series, one row each, with ``side``
+    before the names."""
+    known = series.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    points = known.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("d"), "v"))).alias("p"))
+    return points.select(F.col("id").alias(f"{side}_id"), F.col("p.d").alias(f"{side}_days"), F.col("p.v").alias(f"{side}_values"))
+
+
+def _test_pairs(min_obs: int):
+    def test(pair) -> dict:
+        row = dict.fromkeys(PAIR_SCHEMA.fieldNames()) | {
+            "y_id": pair.y_id, "x_id": pair.x_id, "nobs": 0, "status": "too_short"}
+        if pair.y_days is None or pair.x_days is None:
+            return row
+        _, i, j = np.intersect1d(pair.y_days, pair.x_days, return_indices=True)
+        row["nobs"] = len(i)
+        if len(i) >= max(min_obs, 3):
+            res = ur.engle_granger(np.asarray(pair.y_values, float)[i], np.asarray(pair.x_values, float)[j])
+            row |= {"t_stat": res.t_stat, "p_value": res.p_value, "nobs": res.nobs, "status": res.status}
+            row |= dict(zip(("crit_1", "crit_5", "crit_10"), res.crit or (None,) * 3))
+        return row
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.dropna(subset=["y", "x"]).sort_values("day")
-        y_id, x_id = pdf["y_id"].iloc[0], pdf["x_id"].iloc[0]
-        n = len(pdf)
-        row = {"y_id": y_id, "x_id": x_id, "t_stat": None, "p_value": None, "crit_1": None,
-               "crit_5": None, "crit_10": None, "nobs": n, "status": "too_short"}
-        if n >= max(min_obs, 3):
-            res = ur.engle_granger(pdf["y"].to_numpy(dtype=float), pdf["x"].to_numpy(dtype=float))
-            row.update(t_stat=res.t_stat, p_value=res.p_value, nobs=res.nobs, status=res.status)
-            if res.crit is not None:
-                row["crit_1"], row["crit_5"], row["crit_10"] = res.crit
-        return pd.DataFrame([row], columns=PAIR_SCHEMA.fieldNames())
+        return pd.DataFrame([test(pair) for pair in pdf.itertuples()], columns=PAIR_SCHEMA.fieldNames())
+
     return run
 
 
-def pair_tests(ys: DataFrame, xs: DataFrame, pairs: DataFrame, min_obs: int = 0,
-               broadcast_ys: bool = False) -> DataFrame:
-    """Engle-Granger test of y on x for each (y_id, x_id) in ``pairs``.
+def tested_rows(pairs: DataFrame, min_obs: int) -> DataFrame:
+    """Engle-Granger test of y on x for each row of two series (see ``series_rows``)."""
+    return pairs.groupBy("x_id", "y_id").applyInPandas(_test_pairs(min_obs), PAIR_SCHEMA)
+
+
+def pair_tests(ys: DataFrame, xs: DataFrame, pairs: DataFrame, min_obs: int = 0) -> DataFrame:
+    """Engle-Granger test of y on x for each distinct (y_id, x_id) in ``pairs``.
 
     ``ys`` and ``xs`` are (id, day, v) series. Pairs with fewer than
     ``min_obs`` common non-null days, or none at all, get 'too_short'.
     """
-    y = ys.select(F.col("id").alias("y_id"), "day", F.col("v").alias("y"))
-    x = xs.select(F.col("id").alias("x_id"), "day", F.col("v").alias("x"))
-    p = pairs.select("y_id", "x_id").distinct()
-    y_side = F.broadcast(y) if broadcast_ys else y
-    aligned = (p.join(y_side, "y_id").join(x, ["x_id", "day"])
-               .select("y_id", "x_id", "day", "y", "x"))
-    tested = aligned.groupBy("y_id", "x_id").applyInPandas(_pair_group(min_obs), PAIR_SCHEMA)
-    short = F.lit("too_short")
-    return (p.join(tested, ["y_id", "x_id"], "left")
-            .withColumn("nobs", F.coalesce("nobs", F.lit(0).cast("long")))
-            .withColumn("status", F.coalesce("status", short)))
-
-
-def list_pairs(left_ids: Column, right: DataFrame, right_col="id") -> DataFrame:
-    """Every (y_id from an array, x_id from a table) pair, by exploding the
-    array over the table's distinct ids."""
-    ids = right.select(F.col(right_col).alias("x_id")).distinct()
-    return ids.select(F.explode(left_ids).alias("y_id"), "x_id")
+    wanted = pairs.select("y_id", "x_id").distinct()
+    return tested_rows(wanted.join(series_rows(ys, "y"), "y_id", "left").join(series_rows(xs, "x"), "x_id", "left"), min_obs)
+
+
+def root_tests(ys: DataFrame, xs: DataFrame, roots: Column, min_obs: int = 0) -> DataFrame:
+    """Test of each root, an id in ``ys``, on every series of ``xs`` but itself."""
+    paired = series_rows(xs, "x").select(F.explode(roots).alias("y_id"), "*").where(F.col("y_id") != F.col("x_id"))
+    return tested_rows(paired.join(series_rows(ys, "y"), "y_id", "left"), min_obs)
 
 
 def engle_granger(core_table: DataFrame, roots: Column) -> DataFrame:
     """Every ordered pair of different core symbols; y is the first."""
     c = closes(core_table)
-    pairs = list_pairs(roots, c).where(F.col("y_id") != F.col("x_id"))
-    out = pair_tests(c, c, pairs, broadcast_ys=True)
-    return out.select(F.col("y_id").alias("y_symbol"), F.col("x_id").alias("x_symbol"),
-                      "t_stat", "p_value", "crit_1", "crit_5", "crit_10", "nobs", "status")
+    return root_tests(c, c, roots).select(
+        F.col("y_id").alias("y_symbol"), F.col("x_id").alias("x_symbol"),
+        "t_stat", "p_value", "crit_1", "crit_5", "crit_10", "nobs", "status")
 
 
-def _flag(df: DataFrame, threshold: float) -> DataFrame:
-    return df.withColumn("cointegrated", F.coalesce(F.col("p_value") < threshold, F.lit(False)))
+def _screen(tests: DataFrame, x_name: str) -> DataFrame:
+    return tests.select(F.col("y_id").alias("root"), F.col("x_id").alias(x_name),
+                        "t_stat", "p_value", "crit_1", "crit_5", "crit_10", "nobs", "status",
+                        F.coalesce(F.col("p_value") < SCREEN_P, F.lit(False)).alias("cointegrated"))
 
 
 def coint_screen_stocks(core_table: DataFrame, secondary_table: DataFrame,
                         roots: Column) -> DataFrame:
     """Each core root (y) against each secondary symbol (x)."""
-    ys, xs = closes(core_table), closes(secondary_table)
-    out = pair_tests(ys, xs, list_pairs(roots, xs), MIN_COMMON, broadcast_ys=True)
-    out = _flag(out, SCREEN_P)
-    return out.select(F.col("y_id").alias("root"), F.col("x_id").alias("candidate"),
-                      "t_stat", "p_value", "crit_1", "crit_5", "crit_10", "nobs", "status",
-                      "cointegrated")
+    return _screen(root_tests(closes(core_table), closes(secondary_table), roots, MIN_COMMON), "candidate")
 
 
 def pair_spreads(core_table: DataFrame, secondary_table: DataFrame, screen: DataFrame) -> DataFrame:
@@ -170,12 +171,7 @@ def series_values(exo_long: DataFrame) -> DataFrame:
 def coint_screen_exogenous(core_table: DataFrame, exo_long: DataFrame,
                            roots: Column) -> DataFrame:
     """Each core root against each macro series on the root's trading days."""
-    ys = closes(core_table)
-    values = series_values(exo_long)
-    out = _flag(pair_tests(ys, values, list_pairs(roots, values), MIN_COMMON, broadcast_ys=True), SCREEN_P)
-    return out.select(F.col("y_id").alias("root"), F.col("x_id").alias("series_name"),
-                      "t_stat", "p_value", "crit_1", "crit_5", "crit_10", "nobs", "status",
-                      "cointegrated")
+    return _screen(root_tests(closes(core_table), series_values(exo_long), roots, MIN_COMMON), "series_name")
 
 
 # Chains -----------------------------------------------------------------------------
@@ -207,6 +203,17 @@ def candidate_list(secondary_ids: DataFrame, series=names.MACRO_SERIES) -> DataF
     return stocks.unionByName(macro)
 
 
+def frontier(edges: DataFrame, layer: int, cap: int = CHAIN_CAP) -> DataFrame:
+    """(root, parent, room): the distinct stock children of the layer before,
+    each with the number of edges that it may still gain as a parent."""
+    gained = (edges.where(F.col("layer") >= 2).groupBy("root", "parent")
+              .agg(F.count(F.lit(1)).alias("gained")))
+    return (edges.where((F.col("layer") == layer - 1) & (F.col("child_kind") == "stock"))
+            .select("root", F.col("child").alias("parent")).distinct()
+            .join(gained, ["root", "parent"], "left")
+            .select("root", "parent", (F.lit(cap) - F.coalesce("gained", F.lit(0))).alias("room")))
+
+
 def expand_layer(edges: DataFrame, layer: int, pair_stats: DataFrame,
                  candidates: DataFrame, cap: int = CHAIN_CAP,
                  threshold: float = CHAIN_P) -> DataFrame:
@@ -215,45 +222,39 @@ def expand_layer(edges: DataFrame, layer: int, pair_stats: DataFrame,
     ``pair_stats`` holds the test of every (parent, candidate) pair that the
     frontier needs, as (y_id, x_id, t_stat, p_value).
     """
-    frontier = (edges.where((F.col("layer") == layer - 1) & (F.col("child_kind") == "stock"))
-                .select("root", F.col("child").alias("parent")).distinct())
-    # Each frontier parent meets every candidate through the precomputed
-    # tests of its pairs.
     stats = pair_stats.select(F.col("y_id").alias("parent"), F.col("x_id").alias("candidate"),
                               "t_stat", "p_value")
-    tested = (frontier.join(stats, "parent")
+    tested = (stats.where(F.col("p_value") < threshold).join(frontier(edges, layer, cap), "parent")
               .join(candidates, "candidate"))
     seen = edges.select("root", F.least("parent", "child").alias("_a"),
                         F.greatest("parent", "child").alias("_b")).distinct()
-    tested = (tested.where((F.col("candidate") != F.col("parent")) &
-                           (F.col("candidate") != F.col("root")))
-              .withColumn("_a", F.least("parent", "candidate"))
-              .withColumn("_b", F.greatest("parent", "candidate"))
-              .join(seen, ["root", "_a", "_b"], "left_anti"))
-    accepted = tested.where(F.col("p_value") < threshold)
+    accepted = (tested.where((F.col("candidate") != F.col("parent")) &
+                             (F.col("candidate") != F.col("root")))
+                .withColumn("_a", F.least("parent", "candidate"))
+                .withColumn("_b", F.greatest("parent", "candidate"))
+                .join(seen, ["root", "_a", "_b"], "left_anti"))
     # Both directions accepted in one layer: keep the smaller parent.
-    reverse = accepted.select("root", F.col("parent").alias("candidate"),
-                              F.col("candidate").alias("parent"))
-    accepted = accepted.join(reverse.withColumn("_rev", F.lit(True)),
-                             ["root", "parent", "candidate"], "left")
-    accepted = accepted.where(F.col("_rev").isNull() | (F.col("parent") < F.col("candidate")))
-    gained = (edges.where(F.col("layer") >= 2).groupBy("root", "parent")
-              .agg(F.count(F.lit(1)).alias("_gained")))
-    w = Window.partitionBy("root", "parent").orderBy("_k", "_o")
-    ranked = (accepted.join(gained, ["root", "parent"], "left")
-              .withColumn("_room", F.lit(cap) - F.coalesce("_gained", F.lit(0)))
-              .withColumn("_rank", F.row_number().over(w)))
-    return ranked.where(F.col("_rank") <= F.col("_room")).select(
+    accepted = accepted.withColumn("_first", F.min("parent").over(Window.partitionBy("root", "_a", "_b")))
+    ranked = (accepted.where(F.col("parent") == F.col("_first"))
+              .withColumn("_rank", F.row_number().over(Window.partitionBy("root", "parent").orderBy("_k", "_o"))))
+    return ranked.where(F.col("_rank") <= F.col("room")).select(
         "root", F.lit(layer).alias("layer"), "parent", F.col("candidate").alias("child"),
         F.col("kind").alias("child_kind"), "t_stat", "p_value")
 
 
-def frontier_pairs(edges: DataFrame, layer: int, candidates: DataFrame) -> DataFrame:
-    """(y_id, x_id) tests needed to grow ``layer``: each distinct stock child
-    of the layer before (over all roots) against every candidate."""
-    parents = (edges.where((F.col("layer") == layer - 1) & (F.col("child_kind") == "stock"))
-               .agg(F.collect_set("child")).scalar())
-    return list_pairs(parents, candidates, "candidate").where(F.col("y_id") != F.col("x_id"))
+def wave_pairs(open_parents: DataFrame, parents: DataFrame, wave: list[str]) -> DataFrame:
+    """(y_id, x_id) tests of the open parents against one wave of candidates.
+
+    Where a candidate is itself a smaller parent of the same root, the reverse
+    test is needed too: it decides which of both directions is kept.
+    """
+    names_of_wave = F.array(*map(F.lit, wave)).cast("array<string>")
+    pairs = (open_parents.select("root", "parent", F.explode(names_of_wave).alias("candidate"))
+             .where(F.col("candidate") != F.col("parent")))
+    reverse = (pairs.where(F.col("candidate") < F.col("parent"))
+               .join(parents.select("root", F.col("parent").alias("candidate")), ["root", "candidate"], "left_semi"))
+    return (pairs.select(F.col("parent").alias("y_id"), F.col("candidate").alias("x_id"))
+            .union(reverse.select("candidate", "parent")).distinct())
 
 
 # Chain graphs ----------------------------------------------------------------------------

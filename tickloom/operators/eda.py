@@ -36,36 +36,42 @@ PAIR_MOMENTS = T.StructType([
 ])
 
 
-def _pair_moments(cols):
-    """Arrow task: centred moments of every column pair over the rows where
-    both are present, per key, for one partition's rows."""
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+def pair_moments(x: np.ndarray) -> dict[str, np.ndarray]:
+    """Centred moments of every column pair (i, j) of ``x`` over the rows where
+    neither is NaN, each as a square matrix: the entry of a field that ends in
+    x belongs to column i, of one that ends in y to column j."""
+    present = ~np.isnan(x)
+    # Medians as origin: sums stay accurate beside a few extreme values.
+    origin = np.array([np.median(c[m]) if m.any() else 0.0 for c, m in zip(x.T, present.T)])
+    z, ok = np.where(present, x - origin, 0.0), present.astype(float)
+    n = ok.T @ ok
+    rows = np.maximum(n, 1)
+    mean = z.T @ ok / rows
+    spread = np.maximum((z * z).T @ ok - n * mean ** 2, 0.0)
+    low, high = np.empty_like(n), np.empty_like(n)
+    # Columns that miss the same rows share their partners' extremes.
+    patterns, which = np.unique(present, axis=1, return_inverse=True)
+    for k, rows_of in enumerate(patterns.T):
+        both = present[rows_of]
+        at = np.flatnonzero(which.ravel() == k)
+        low[:, at] = np.where(both, x[rows_of], np.inf).min(0, initial=np.inf)[:, None]
+        high[:, at] = np.where(both, x[rows_of], -np.inf).max(0, initial=-np.inf)[:, None]
+    at_mean = np.where(n > 0, mean + origin[:, None], 0.0)
+    return {"n": n.astype(np.int64), "mx": at_mean, "my": at_mean.T, "m2x": spread, "m2y": spread.T,
+            "cxy": z.T @ z - n * mean * mean.T, "lox": low, "hix": high, "loy": low.T, "hiy": high.T}
+
+
+def _batch_moments(cols):
+    """Arrow task: the moments of each key in each batch; Spark merges them.
+    Pairs without common rows are kept, so that they are reported as NULL."""
+    i, j = np.triu_indices(len(cols))
+    a, b = np.array(cols, dtype=object)[i], np.array(cols, dtype=object)[j]
 
     def run(batches):
-        # Each Arrow batch is reduced on its own; Spark merges the partials.
         for pdf in batches:
-            if len(pdf):
-                yield _batch_moments(pdf)
-
-    def _batch_moments(pdf):
-        out = []
-        for key, g in pdf.groupby("_key", sort=False, dropna=False):
-            x = g[cols].to_numpy(dtype=float)
-            ok = ~np.isnan(x)
-            for i, j in pairs:
-                m = ok[:, i] & ok[:, j]
-                n = int(m.sum())
-                if n == 0:
-                    # Kept so that the pair is reported (as NULL) for this key.
-                    out.append((key, cols[i], cols[j], 0, 0.0, 0.0, 0.0, 0.0, 0.0,
-                                np.inf, -np.inf, np.inf, -np.inf))
-                    continue
-                a, b = x[m, i], x[m, j]
-                ma, mb = a.mean(), b.mean()
-                da, db = a - ma, b - mb
-                out.append((key, cols[i], cols[j], n, ma, mb, float(da @ da), float(db @ db),
-                            float(da @ db), a.min(), a.max(), b.min(), b.max()))
-        return pd.DataFrame(out, columns=PAIR_MOMENTS.fieldNames())
+            for key, g in pdf.groupby("_key", sort=False, dropna=False):
+                found = pair_moments(g[cols].to_numpy(dtype=float))
+                yield pd.DataFrame({"_key": key, "col_a": a, "col_b": b} | {k: m[i, j] for k, m in found.items()})
 
     return run
 
@@ -84,7 +90,7 @@ def correlation_long(df: DataFrame, columns, key: str | None = None) -> DataFram
     k = F.col(key).cast("string") if key else F.lit("")
     src = df.select(k.alias("_key"), *[F.col(c).cast("double").alias(c) for c in cols])
     src = src.fillna(float("nan"), subset=cols)
-    part = src.mapInPandas(_pair_moments(cols), PAIR_MOMENTS)
+    part = src.mapInPandas(_batch_moments(cols), PAIR_MOMENTS)
     w = Window.partitionBy("_key", "col_a", "col_b")
     n_all = F.sum("n").over(w)
     part = part.withColumns({"_N": n_all,

@@ -13,6 +13,7 @@ trading days, so a group never grows with the size of the panel.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -34,24 +35,7 @@ def ema_recurrence(x: np.ndarray, span: float) -> np.ndarray:
     value carries the average unchanged; a value d rows after the previous
     one gives e = (w*e + a*x) / (w + a) with w = (1 - a)**d.
     """
-    a = 2.0 / (span + 1.0)
-    n = len(x)
-    out = np.full(n, np.nan)
-    e = np.nan
-    last = -1
-    for i in range(n):
-        xi = x[i]
-        if xi != xi:
-            out[i] = e
-            continue
-        if last < 0:
-            e = xi
-        else:
-            w = (1.0 - a) ** (i - last)
-            e = (w * e + a * xi) / (w + a)
-        last = i
-        out[i] = e
-    return out
+    return pd.Series(x).ewm(span=span, adjust=False, ignore_na=False).mean().to_numpy()
 
 
 EMA_OUTPUTS = ["ema_12", "ema_26", "ema_50", "macd", "macd_signal", "macd_hist"]

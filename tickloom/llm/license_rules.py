@@ -29,32 +29,34 @@ NAMES = """
 0BSD | 0bsd | (?:bsd )?0bsd licen[cs]e
 0BSD | zero | (?:bsd )?zero clause bsd(?: licen[cs]e)?
 AAL | attribution | attribution assurance licen[cs]e
-AFL-1.2 | academic | academic free licen[cs]e (?:version |v )?1 2
-AFL-2.1 | academic | academic free licen[cs]e (?:version |v )?2 1
-AFL-3.0 | academic | academic free licen[cs]e(?: (?:version |v )?3 0)?
-AGPL-1.0 | affero | affero general public licen[cs]e (?:version |v )?1(?: 0)?
-AGPL-3.0 | affero | (?:gnu )?affero general public licen[cs]e(?: (?:version |v )?3(?: 0)?)?
-AGPL-3.0 | agpl | (?:gnu )?agpl (?:version |v )?3(?: 0)?
-Apache-1.0 | apache | apache (?:software )?licen[cs]e (?:version |v )?1 0
-Apache-1.1 | apache | apache (?:software )?licen[cs]e (?:version |v )?1 1
-Apache-2.0 | apache | apache (?:software )?licen[cs]e (?:version |v )?2(?: 0)?
-APL-1.0 | adaptive | adaptive public licen[cs]e(?: (?:version |v )?1 0)?
-APSL-2.0 | apple | apple public source licen[cs]e(?: (?:version |v )?2 0)?
-Artistic-1.0 | artistic | artistic licen[cs]e(?: (?:version |v )?1 0)?
-Artistic-2.0 | artistic | artistic licen[cs]e (?:version |v )?2(?: 0)?
-Beerware | beer | beer ?ware licen[cs]e
+AFL-1.2 | academic | academic free licen[cs]e (?:version |v ?)?1 2
+AFL-2.1 | academic | academic free licen[cs]e (?:version |v ?)?2 1
+AFL-3.0 | academic | academic free licen[cs]e(?: (?:version |v ?)?3 0)?
+AGPL-1.0 | affero | affero general public licen[cs]e (?:version |v ?)?1(?: 0)?
+AGPL-3.0 | affero | (?:gnu )?affero general public licen[cs]e(?: (?:version |v ?)?3(?: 0)?)?
+AGPL-3.0 | agpl | (?:gnu )?agpl (?:version |v ?)?3(?: 0)?
+AGPL-3.0 | agplv3 | (?:gnu )?agplv3(?: 0)?
+Apache-1.0 | apache | apache (?:software )?licen[cs]e (?:version |v ?)?1 0
+Apache-1.1 | apache | apache (?:software )?licen[cs]e (?:version |v ?)?1 1
+Apache-2.0 | apache | apache (?:software )?licen[cs]e (?:version |v ?)?2(?: 0)?
+APL-1.0 | adaptive | adaptive public licen[cs]e(?: (?:version |v ?)?1 0)?
+APSL-2.0 | apple | apple public source licen[cs]e(?: (?:version |v ?)?2 0)?
+Artistic-1.0 | artistic | artistic licen[cs]e(?: (?:version |v ?)?1 0)?
+Artistic-2.0 | artistic | artistic licen[cs]e (?:version |v ?)?2(?: 0)?
+Beerware | beer | beer ware licen[cs]e
 Beerware | beerware | beerware licen[cs]e
 BlueOak-1.0.0 | oak | blue oak model licen[cs]e(?: 1 0 0)?
-BSD-1-Clause | bsd | (?:bsd 1|1|one) clause (?:bsd )?licen[cs]e
-BSD-2-Clause | bsd | (?:simplified bsd|freebsd|bsd (?:2|two) clause|(?:2|two) clause bsd) licen[cs]e
+BSD-1-Clause | clause | (?:bsd )?(?:1|one) clause (?:bsd )?licen[cs]e
+BSD-2-Clause | bsd | (?:simplified bsd|bsd (?:2|two) clause|(?:2|two) clause bsd) licen[cs]e
+BSD-2-Clause | freebsd | freebsd licen[cs]e
 BSD-3-Clause | bsd | (?:(?:new|modified|revised) bsd|bsd (?:3|three) clause|(?:3|three) clause bsd) licen[cs]e
 BSD-3-Clause-Clear | bsd | clear bsd licen[cs]e
 BSD-4-Clause | bsd | (?:original bsd|bsd (?:4|four) clause|(?:4|four) clause bsd) licen[cs]e
 BSD | berkeley | berkeley software distribution(?: style)? licen[cs]e
 BSD | bsd | bsd (?:style )?licen[cs]e
-BSL-1.0 | boost | boost software licen[cs]e(?: (?:version |v )?1 0)?
-BUSL-1.1 | business | business source licen[cs]e(?: (?:version |v )?1 1)?
-CAL-1.0 | cryptographic | cryptographic autonomy licen[cs]e(?: (?:version |v )?1 0)?
+BSL-1.0 | boost | boost software licen[cs]e(?: (?:version |v ?)?1 0)?
+BUSL-1.1 | business | business source licen[cs]e(?: (?:version |v ?)?1 1)?
+CAL-1.0 | cryptographic | cryptographic autonomy licen[cs]e(?: (?:version |v ?)?1 0)?
 CATOSL-1.1 | trusted | computer associates trusted open source licen[cs]e(?: 1 1)?
 CC-BY-1.0 | cc | cc by 1 0
 CC-BY-2.0 | cc | cc by 2 0
@@ -77,56 +79,59 @@ CC-BY-SA-3.0 | cc | cc by sa 3 0
 CC-BY-SA-4.0 | cc | cc by sa 4 0
 CC-BY-SA-4.0 | commons | creative commons attribution share ?alike 4 0(?: international)?(?: public)?(?: licen[cs]e)?
 CC0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?(?: licen[cs]e)?
-CDDL-1.0 | distribution | common development and distribution licen[cs]e(?: (?:version |v )?1 0)?
-CDDL-1.1 | distribution | common development and distribution licen[cs]e (?:version |v )?1 1
-CDLA-Permissive-2.0 | permissive | community data licen[cs]e agreement permissive(?: (?:version |v )?2 0)?
-CDLA-Sharing-1.0 | sharing | community data licen[cs]e agreement sharing(?: (?:version |v )?1 0)?
-CECILL-2.1 | cecill | cecill(?: free software)? licen[cs]e(?: (?:version |v )?2 1)?
+CDDL-1.0 | distribution | common development and distribution licen[cs]e(?: (?:version |v ?)?1 0)?
+CDDL-1.1 | distribution | common development and distribution licen[cs]e (?:version |v ?)?1 1
+CDLA-Permissive-2.0 | permissive | community data licen[cs]e agreement permissive(?: (?:version |v ?)?2 0)?
+CDLA-Sharing-1.0 | sharing | community data licen[cs]e agreement sharing(?: (?:version |v ?)?1 0)?
+CECILL-2.1 | cecill | cecill(?: free software)? licen[cs]e(?: (?:version |v ?)?2 1)?
 CECILL-B | cecill | cecill b(?: free software)? licen[cs]e
 CECILL-C | cecill | cecill c(?: free software)? licen[cs]e
-CPAL-1.0 | attribution | common public attribution licen[cs]e(?: (?:version |v )?1 0)?
-CPL-1.0 | common | common public licen[cs]e(?: (?:version |v )?1 0)?
-ECL-2.0 | educational | educational community licen[cs]e(?: (?:version |v )?2 0)?
-EFL-2.0 | eiffel | eiffel forum licen[cs]e(?: (?:version |v )?2)?
-Elastic-2.0 | elastic | elastic licen[cs]e(?: (?:version |v )?2 0)?
-EPL-1.0 | eclipse | eclipse public licen[cs]e (?:version |v )?1 0
-EPL-2.0 | eclipse | eclipse public licen[cs]e(?: (?:version |v )?2 0)?
-EUPL-1.1 | european | european union public licen[cs]e (?:version |v )?1 1
-EUPL-1.2 | european | european union public licen[cs]e(?: (?:version |v )?1 2)?
+CPAL-1.0 | attribution | common public attribution licen[cs]e(?: (?:version |v ?)?1 0)?
+CPL-1.0 | common | common public licen[cs]e(?: (?:version |v ?)?1 0)?
+ECL-2.0 | educational | educational community licen[cs]e(?: (?:version |v ?)?2 0)?
+EFL-2.0 | eiffel | eiffel forum licen[cs]e(?: (?:version |v ?)?2)?
+Elastic-2.0 | elastic | elastic licen[cs]e(?: (?:version |v ?)?2 0)?
+EPL-1.0 | eclipse | eclipse public licen[cs]e (?:version |v ?)?1 0
+EPL-2.0 | eclipse | eclipse public licen[cs]e(?: (?:version |v ?)?2 0)?
+EUPL-1.1 | european | european union public licen[cs]e (?:version |v ?)?1 1
+EUPL-1.2 | european | european union public licen[cs]e(?: (?:version |v ?)?1 2)?
 Fair | fair | fair licen[cs]e
 FSFAP | permissive | (?:gnu|fsf) all permissive licen[cs]e
 FTL | freetype | freetype (?:project )?licen[cs]e
-GFDL-1.2 | documentation | (?:gnu )?free documentation licen[cs]e (?:version |v )?1 2
-GFDL-1.3 | documentation | (?:gnu )?free documentation licen[cs]e(?: (?:version |v )?1 3)?
-GPL-1.0 | general | (?:gnu )?general public licen[cs]e (?:version |v )?1(?: 0)?
-GPL-2.0 | general | (?:gnu )?general public licen[cs]e (?:version |v )?2(?: 0)?
-GPL-2.0 | gpl | (?:gnu )?gpl (?:version |v )?2(?: 0)?
-GPL-2.0 | gplv2 | (?:gnu )?gplv2
-GPL-3.0 | general | (?:gnu )?general public licen[cs]e (?:version |v )?3(?: 0)?
-GPL-3.0 | gpl | (?:gnu )?gpl (?:version |v )?3(?: 0)?
-GPL-3.0 | gplv3 | (?:gnu )?gplv3
+GFDL-1.2 | documentation | (?:gnu )?free documentation licen[cs]e (?:version |v ?)?1 2
+GFDL-1.3 | documentation | (?:gnu )?free documentation licen[cs]e(?: (?:version |v ?)?1 3)?
+GPL-1.0 | general | (?:gnu )?general public licen[cs]e (?:version |v ?)?1(?: 0)?
+GPL-2.0 | general | (?:gnu )?general public licen[cs]e (?:version |v ?)?2(?: 0)?
+GPL-2.0 | gpl | (?:gnu )?gpl (?:version |v ?)?2(?: 0)?
+GPL-2.0 | gplv2 | (?:gnu )?gplv2(?: 0)?
+GPL-3.0 | general | (?:gnu )?general public licen[cs]e (?:version |v ?)?3(?: 0)?
+GPL-3.0 | gpl | (?:gnu )?gpl (?:version |v ?)?3(?: 0)?
+GPL-3.0 | gplv3 | (?:gnu )?gplv3(?: 0)?
 HPND | historical | historical permission notice and disclaimer(?: licen[cs]e)?
 ICU | icu | icu licen[cs]e
 IJG | jpeg | independent jpeg group licen[cs]e
-IPL-1.0 | ibm | ibm public licen[cs]e(?: (?:version |v )?1 0)?
+IPL-1.0 | ibm | ibm public licen[cs]e(?: (?:version |v ?)?1 0)?
 ISC | isc | isc licen[cs]e
-LGPL-2.0 | library | (?:gnu )?library general public licen[cs]e(?: (?:version |v )?2(?: 0)?)?
-LGPL-2.1 | lesser | (?:gnu )?lesser general public licen[cs]e (?:version |v )?2 1
-LGPL-3.0 | lesser | (?:gnu )?lesser general public licen[cs]e(?: (?:version |v )?3(?: 0)?)?
-LGPL-3.0 | lgpl | (?:gnu )?lgpl (?:version |v )?3(?: 0)?
-LPL-1.02 | lucent | lucent public licen[cs]e(?: (?:version |v )?1 02)?
-LPPL-1.3c | latex | latex project public licen[cs]e(?: (?:version |v )?1 3c)?
+LGPL-2.0 | library | (?:gnu )?library general public licen[cs]e(?: (?:version |v ?)?2(?: 0)?)?
+LGPL-2.1 | lesser | (?:gnu )?lesser general public licen[cs]e (?:version |v ?)?2 1
+LGPL-2.1 | lgpl | (?:gnu )?lgpl (?:version |v ?)?2 1
+LGPL-2.1 | lgplv2 | (?:gnu )?lgplv2 1
+LGPL-3.0 | lesser | (?:gnu )?lesser general public licen[cs]e(?: (?:version |v ?)?3(?: 0)?)?
+LGPL-3.0 | lgpl | (?:gnu )?lgpl (?:version |v ?)?3(?: 0)?
+LGPL-3.0 | lgplv3 | (?:gnu )?lgplv3(?: 0)?
+LPL-1.02 | lucent | lucent public licen[cs]e(?: (?:version |v ?)?1 02)?
+LPPL-1.3c | latex | latex project public licen[cs]e(?: (?:version |v ?)?1 3c)?
 MirOS | miros | miros licen[cs]e
 MIT | mit | (?:the )?mit licen[cs]e
 MIT | expat | expat licen[cs]e
 MIT-0 | attribution | mit no attribution licen[cs]e
 Motosoto | motosoto | motosoto (?:open source )?licen[cs]e
-MPL-1.0 | mozilla | mozilla public licen[cs]e (?:version |v )?1 0
-MPL-1.1 | mozilla | mozilla public licen[cs]e (?:version |v )?1 1
-MPL-2.0 | mozilla | mozilla public licen[cs]e(?: (?:version |v )?2(?: 0)?)?
+MPL-1.0 | mozilla | mozilla public licen[cs]e (?:version |v ?)?1 0
+MPL-1.1 | mozilla | mozilla public licen[cs]e (?:version |v ?)?1 1
+MPL-2.0 | mozilla | mozilla public licen[cs]e(?: (?:version |v ?)?2(?: 0)?)?
 MS-PL | microsoft | microsoft public licen[cs]e
 MS-RL | microsoft | microsoft reciprocal licen[cs]e
-MulanPSL-2.0 | mulan | mulan permissive software licen[cs]e(?: (?:version |v )?2)?
+MulanPSL-2.0 | mulan | mulan permissive software licen[cs]e(?: (?:version |v ?)?2)?
 NASA-1.3 | nasa | nasa open source agreement(?: 1 3)?
 Naumen | naumen | naumen public licen[cs]e
 NCSA | illinois | university of illinois (?:ncsa )?open source licen[cs]e
@@ -135,36 +140,36 @@ Nokia | nokia | nokia open source licen[cs]e
 NPOSL-3.0 | profit | non profit open software licen[cs]e(?: 3 0)?
 NTP | ntp | ntp licen[cs]e
 OCLC-2.0 | oclc | oclc research public licen[cs]e(?: 2 0)?
-ODbL-1.0 | database | open (?:data commons )?(?:open )?database licen[cs]e(?: (?:version |v )?1 0)?
-OFL-1.1 | font | (?:sil )?open font licen[cs]e(?: (?:version |v )?1 1)?
-OLDAP-2.8 | openldap | openldap public licen[cs]e(?: (?:version |v )?2 8)?
+ODbL-1.0 | database | open (?:data commons )?(?:open )?database licen[cs]e(?: (?:version |v ?)?1 0)?
+OFL-1.1 | font | (?:sil )?open font licen[cs]e(?: (?:version |v ?)?1 1)?
+OLDAP-2.8 | openldap | openldap public licen[cs]e(?: (?:version |v ?)?2 8)?
 OpenSSL | openssl | openssl licen[cs]e
-OSL-2.1 | open | open software licen[cs]e (?:version |v )?2 1
-OSL-3.0 | open | open software licen[cs]e(?: (?:version |v )?3 0)?
+OSL-2.1 | open | open software licen[cs]e (?:version |v ?)?2 1
+OSL-3.0 | open | open software licen[cs]e(?: (?:version |v ?)?3 0)?
 PDDL-1.0 | dedication | public domain dedication and licen[cs]e(?: 1 0)?
-PHP-3.01 | php | php licen[cs]e(?: (?:version |v )?3 01)?
+PHP-3.01 | php | php licen[cs]e(?: (?:version |v ?)?3 01)?
 PostgreSQL | postgresql | postgresql licen[cs]e
-PSF-2.0 | python | python software foundation licen[cs]e(?: (?:version |v )?2)?
-QPL-1.0 | public | q public licen[cs]e(?: (?:version |v )?1 0)?
+PSF-2.0 | python | python software foundation licen[cs]e(?: (?:version |v ?)?2)?
+QPL-1.0 | public | q public licen[cs]e(?: (?:version |v ?)?1 0)?
 RPL-1.5 | reciprocal | reciprocal public licen[cs]e(?: 1 5)?
-RPSL-1.0 | realnetworks | realnetworks public source licen[cs]e(?: (?:version |v )?1 0)?
+RPSL-1.0 | realnetworks | realnetworks public source licen[cs]e(?: (?:version |v ?)?1 0)?
 Ruby | ruby | ruby licen[cs]e
 SimPL-2.0 | simple | simple public licen[cs]e(?: 2 0)?
 Sleepycat | sleepycat | sleepycat licen[cs]e
-SPL-1.0 | sun | sun public licen[cs]e(?: (?:version |v )?1 0)?
-SSPL-1.0 | side | server side public licen[cs]e(?: (?:version |v )?1)?
+SPL-1.0 | sun | sun public licen[cs]e(?: (?:version |v ?)?1 0)?
+SSPL-1.0 | side | server side public licen[cs]e(?: (?:version |v ?)?1)?
 Unicode-DFS-2016 | unicode | unicode (?:data files and software )?licen[cs]e(?: agreement)?
 Unlicense | unlicense | (?:the )?unlicense
-UPL-1.0 | universal | universal permissive licen[cs]e(?: (?:version |v )?1 0)?
+UPL-1.0 | universal | universal permissive licen[cs]e(?: (?:version |v ?)?1 0)?
 Vim | vim | vim licen[cs]e
-VSL-1.0 | vovida | vovida software licen[cs]e(?: (?:version |v )?1 0)?
+VSL-1.0 | vovida | vovida software licen[cs]e(?: (?:version |v ?)?1 0)?
 W3C | w3c | w3c software (?:notice and )?licen[cs]e
 Watcom-1.0 | watcom | sybase open watcom public licen[cs]e(?: 1 0)?
 WTFPL | wtfpl | wtfpl(?: licen[cs]e)?
 X11 | x11 | x11 licen[cs]e
 Xnet | net | x net licen[cs]e
 Zlib | zlib | zlib(?: libpng)? licen[cs]e
-ZPL-2.1 | zope | zope public licen[cs]e(?: (?:version |v )?2 1)?
+ZPL-2.1 | zope | zope public licen[cs]e(?: (?:version |v ?)?2 1)?
 """
 
 GRANTS = """
@@ -172,7 +177,7 @@ MIT | sublicense | publish distribute sublicense and or sell copies of the softw
 Apache-2.0 | compliance | you may not use this file except in compliance with the licen[cs]e
 GPL-2.0 | published | under the terms of the gnu general public licen[cs]e as published by the free software foundation either version 2
 GPL-3.0 | published | under the terms of the gnu general public licen[cs]e as published by the free software foundation either version 3
-MPL-2.0 | mozilla | this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0
+MPL-2.0 | mozilla | this source code form is subject to the terms of the mozilla public licen[cs]e v ?2 0
 CC0-1.0 | waived | (?:has|have) waived all copyright and related or neighboring rights under (?:a )?public domain
 Unlicense | unencumbered | free and unencumbered software released into the public domain
 """

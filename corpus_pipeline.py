@@ -18,10 +18,20 @@ from tickloom.llm.simhash import near_duplicates
 from tickloom.session import cut_lineage, work_dir
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among ``ids``, null ids included."""
-    kept = cut_lineage(ids.select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+ROW = "stage_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number that is unique for each row, repeated rows and
+    null ids included. The rows are written, so that every use sees the same numbers."""
+    path = work_dir(docs.sparkSession, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Those of the numbered ``rows`` whose number is in ``kept``."""
+    return rows.join(cut_lineage(kept), ROW, "left_semi").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,22 +40,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the largest id of each group of equal texts."""
-    return keep_ids(docs, exact_duplicates(docs).where("kept"))
+    """Keep one row with the largest id of each group of equal texts."""
+    rows = numbered(docs)
+    found = exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("id"), "text"), id_col="id")
+    return keep_rows(rows, found.where("kept").select(f"id.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of each group of similar texts."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    return keep_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep one row with the smallest id of each group of similar texts; a null
+    id stays only in a group without other ids."""
+    rows = numbered(docs)
+    nulls_last = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = near_duplicates(rows.select(nulls_last.alias("id"), "text"), shingle_words=3, max_bits=2, id_col="id")
+    return keep_rows(rows, groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(f"id.{ROW}"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
-    copies = cut_lineage(mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies")))
-    taken = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    repeated = taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    rows = numbered(docs)
+    copies = cut_lineage(mix_sources(rows, key_col=ROW).where("copies > 0").select(ROW, "copies"))
+    taken = rows.join(copies, ROW)
+    repeated = taken.withColumn(ROW, F.explode(F.array_repeat(F.lit(1), copies["copies"])))
+    return repeated.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

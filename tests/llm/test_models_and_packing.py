@@ -151,3 +151,20 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count()
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_stages_tell_rows_with_the_same_id_apart(spark):
+    long_text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, "one copy"), (1, "one copy"), (None, long_text), (None, long_text), (None, "a b c d e"), (5, "a b c d e"),
+            (3, "A b c d e")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage, named in ((corpus_pipeline.drop_exact_copies, 5), (corpus_pipeline.drop_near_copies, 3)):
+        kept = [(r.doc_id, r.text.lower()) for r in stage(spark, frame, "").collect()]
+        assert sorted(kept, key=str) == sorted([(1, "one copy"), (None, long_text), (named, "a b c d e")], key=str)
+
+
+def test_mix_counts_each_row_with_a_shared_id(spark):
+    rows = [(None if i % 5 == 0 else i % 5, f"{i} " * 10, source) for source in "abc" for i in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.source: r["count"] for r in corpus_pipeline.mix_to_weights(spark, frame, "").groupBy("source").count().collect()}
+    assert taken == {"a": 60, "b": 50, "c": 25}

@@ -85,7 +85,8 @@ def land(shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, cap: float = 2.0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                key_col: str | None = None) -> DataFrame:
     """(id, size, source_size, target, copies) for each row of ``docs``.
 
     ``copies`` says how often the mix takes the document, at most ``cap``
@@ -93,10 +94,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     and over. Null texts have size 0; a source without words has target 0 and
     is not taken. Repeated rows count as so many documents. Reruns agree: the
     luck of a block depends on its rows alone. The totals per source, one row
-    each, are the only data that pass through the driver.
+    each, are the only data that pass through the driver. ``key_col``, a column
+    that tells rows with the same id apart, is returned as well.
     """
+    keys = [F.col(key_col).alias("key")] if key_col else []
     units = cut_lineage(docs.select(F.col(id_col).alias("id"), word_count(F.col(text_col)).alias("size"),
-                                    F.col(source_col).cast("string").alias("source")))
+                                    F.col(source_col).cast("string").alias("source"), *keys))
     totals = units.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     sizes = {r["source"]: r["size"] for r in totals}
     targets = source_targets(sizes, weights, share, cap)
@@ -113,7 +116,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         # Long documents first: what stays open at the end is short.
-        group = group.sort_values(["size", "id", "share"], ascending=[False, True, True], ignore_index=True)
+        order = ["size", "id", "share", *["key"] * bool(key_col)]
+        group = group.sort_values(order, ascending=[False] + [True] * (len(order) - 1), ignore_index=True)
         size = group["size"].to_numpy(np.int64)
         seed = [int(group["source_no"].iloc[0]), len(group), int(size.sum())]
         shares = fly(group["share"].to_numpy(float), size, np.random.default_rng(seed))
@@ -130,4 +134,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     for part in done:
         known = known.unionByName(part)
     return known.select(F.col("id").alias(id_col), "size", "source_size", "target",
-                        (F.col("whole") + F.round("share").cast("int")).alias("copies"))
+                        (F.col("whole") + F.round("share").cast("int")).alias("copies"),
+                        *[F.col("key").alias(key_col) for _ in keys])

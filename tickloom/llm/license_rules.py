@@ -180,10 +180,24 @@ GPL-3.0 | published | under the terms of the gnu general public licen[cs]e as pu
 MPL-2.0 | mozilla | this source code form is subject to the terms of the mozilla public licen[cs]e v ?2 0
 CC0-1.0 | waived | (?:has|have) waived all copyright and related or neighboring rights under (?:a )?public domain
 Unlicense | unencumbered | free and unencumbered software released into the public domain
+Unlicense | compile | anyone is free to copy modify publish use compile sell or distribute this software
+BSD | redistribution | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+BSD-3-Clause | endorse | nor the names of its contributors may be used to endorse or promote products derived from this software
+BSD-4-Clause | advertising | all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+ISC | fee | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies
+0BSD | fee | permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software is provided as is
+Zlib | misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+Zlib | misrepresented | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+BSL-1.0 | organization | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this licen[cs]e
+PostgreSQL | written | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+LGPL-2.1 | published | under the terms of the gnu lesser general public licen[cs]e as published by the free software foundation either version 2 1
+LGPL-3.0 | published | under the terms of the gnu lesser general public licen[cs]e as published by the free software foundation either version 3
+AGPL-3.0 | published | under the terms of the gnu affero general public licen[cs]e as published by the free software foundation either version 3
 """
 # One of these stands in every text that any signature matches.
 ANCHORS = ("licens", "licenc", "spdx", "gpl", " cc by", "cc0", "wtfpl", "clause bsd", "creative commons",
-           "public domain", "permission notice", "open source agreement")
+           "public domain", "permission notice", "open source agreement", "redistribution and use",
+           "endorse or promote", "advertising materials", "hereby granted", "misrepresented", "distribute this software")
 
 
 def signatures() -> list[Signature]:

@@ -47,3 +47,9 @@ def test_long_path_is_one_component(spark):
     path = spark.range(3000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(path.union(spark.createDataFrame([(9000, 9001), (9001, 9001)], path.schema)))
     assert {(r.component, r["count"]) for r in found.groupBy("component").count().collect()} == {(0, 3001), (9000, 2)}
+
+
+def test_size_estimates_stay_near_the_data(spark):
+    path = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    plan = connected_components(path)._jdf.queryExecution().optimizedPlan()
+    assert int(str(plan.stats().sizeInBytes())) < 1 << 20

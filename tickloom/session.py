@@ -45,12 +45,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise df so that later stages do not replay its lineage: a
-    reliable checkpoint when a checkpoint folder is set, else a written
-    table in the shared work folder."""
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    path = work_dir(spark, "cut")
+    """Write df to the shared work folder and read it back, so that later
+    stages replay nothing of it after a lost executor. The planner then knows
+    the table by the size of its files; a checkpoint would keep the estimate of
+    the plan before it, and such estimates multiply from join to join."""
+    path = work_dir(df.sparkSession, "cut")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+class RoundTables:
+    """The written tables of a loop in which each round reads only the one
+    before. Older rounds are removed, so a long loop holds two tables at most."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.written = spark, work_dir(spark, name), 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{self.written}")
+        table = self.spark.read.parquet(f"{self.folder}/{self.written}")
+        if self.written >= 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.written - 2}")
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        self.written += 1
+        return table

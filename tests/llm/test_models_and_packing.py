@@ -13,7 +13,8 @@ import corpus_pipeline
 from tickloom.llm import jobs
 from tickloom.llm.language import ByteTagger, identify_language
 from tickloom.llm.mixing import fly, mix_sources, source_targets
-from tickloom.llm.packing import best_fit, pack_documents, tokenizer_file
+from tickloom.llm.packing import best_fit, pack_documents
+from tickloom.llm.tokens import tokenizer_file
 from tickloom.llm.quality import follow_the_leader, quality_score, train_quality
 from tickloom.llm.vector_search import quantise, top_k
 

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import move_few_texts_at_once
 from tickloom.llm.exact_dedup import exact_duplicates
+from tickloom.llm.importance import resample
 from tickloom.llm.language import identify_language, train_tagger
 from tickloom.llm.license_scan import scan_licenses
 from tickloom.llm.mixing import mix_sources
-from tickloom.llm.packing import pack_documents, tokenizer_file
+from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality import quality_score, train_quality
 from tickloom.llm.secret_scan import scan_versions
 from tickloom.llm.simhash import near_duplicates
+from tickloom.llm.token_store import read_token_store, write_token_store
+from tickloom.llm.tokens import tokenizer_file
 from tickloom.llm.training_sample import held_out
 from tickloom.llm.url_filter import PATTERNS, UrlRule, judge_urls
 from tickloom.llm.vector_search import quantise, top_k
@@ -127,3 +130,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality_column(docs, spark, folder).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= QUALITY_THRESHOLD, 1).otherwise(0))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to a store, and read from it where
+    each document starts, its length and a checksum of its ids."""
+    path = work_dir(spark, "tokens")
+    write_token_store(table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return read_token_store(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of all documents that uses words most like the benchmark."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -6,91 +6,24 @@ longer than a sequence are first cut into full windows; what is left of every
 document is placed, longest first, into the open window with the least room
 that still takes it. A segment tree over the remaining capacities finds that
 window in a few steps.
-
-Words repeat, so a task tokenises each distinct word once and joins the ids.
 """
 
 from __future__ import annotations
 
-import codecs
-import os
-import re
 import struct
 from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tickloom.llm.batches import in_groups
+from tickloom.llm.tokens import text_tokens
 
 END_ID = 1  # closes every document
 ROUND_TOKENS = 1 << 22  # packed together: 16 MB of ids
 GROUP_BYTES = 1 << 21  # of text tokenised together
-CACHE_PIECES = 200_000
-# The vocabulary's own split pattern, for lower-case ASCII text with accented
-# Latin-1 letters; text with any character that ODD finds isn't such text.
-PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z\x80-\xff]+|[0-9]|[^\sa-z0-9\x80-\xff]+")
-ODD = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f\xc2\xc4-\xff]|\xc3[\x97\xb7]|<\|")
-# The vocabulary's letters for bytes: printable Latin-1 stands for itself, the rest follows from 256 on.
-OTHERS = [*range(33), *range(127, 161), 173]
-BYTE_LETTERS = "".join(chr(256 + OTHERS.index(b)) if b in OTHERS else chr(b) for b in range(256))
-
-
-class TextTokens:
-    """Ids of whole texts as little-endian unsigned 32-bit bytes.
-
-    Plain texts are split into pieces by the vocabulary's pattern. The pieces
-    that a group of texts brings anew go through the vocabulary's merges in one
-    call, and lately seen ones are kept in two generations of bounded size.
-    Texts with other characters are split at white space and take the whole
-    tokenizer, normal forms included.
-    """
-
-    def __init__(self, path: str):
-        self.whole = Tokenizer.from_file(path)
-        self.merges = Tokenizer(self.whole.model)
-        self.merges.pre_tokenizer = WhitespaceSplit()
-        vocabulary = self.whole.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def learn(self, pieces: set[bytes]) -> None:
-        if len(self.known) > CACHE_PIECES:
-            self.known, self.older = {}, self.known
-        for piece in pieces & self.older.keys():
-            self.known[piece] = self.older[piece]
-        new = list(pieces - self.known.keys())
-        if not new:
-            return
-        lines = b"\n".join(new).decode().lower().encode()
-        letters = codecs.charmap_decode(lines, "strict", BYTE_LETTERS)[0].replace(BYTE_LETTERS[10], "\n")
-        ids = np.array(self.merges.encode_batch_fast([letters], add_special_tokens=False)[0].ids, "<u4")
-        # The last token of every piece is one that ends a word.
-        cuts, raw = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()], ids.tobytes()
-        self.known.update(zip(new, [raw[a:b] for a, b in pairwise(cuts)], strict=True))
-
-    def encode_odd(self, text: bytes) -> bytes:
-        words = text.decode("utf-8", "replace").split(" ")
-        return b"".join(np.array(e.ids, "<u4").tobytes()
-                        for e in self.whole.encode_batch_fast(words, add_special_tokens=False))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        odd = [ODD.search(t) is not None for t in texts]
-        split = [[] if o else PIECES.findall(t.lower()) for t, o in zip(texts, odd, strict=True)]
-        pieces = set().union(*split)
-        if not pieces <= self.known.keys():
-            # A full cache starts anew here, so all of this group's pieces count as wanted.
-            self.learn(pieces if len(self.known) > CACHE_PIECES else pieces - self.known.keys())
-        look_up = self.known.__getitem__
-        return [self.encode_odd(t) if o else b"".join(map(look_up, p)) for t, o, p in zip(texts, odd, split, strict=True)]
 
 
 class OpenWindows:
@@ -156,7 +89,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048,
     names = ["id", "start", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = TextTokens(tokenizer_path), struct.pack("<I", END_ID)
+        tokens, end = text_tokens(tokenizer_path), struct.pack("<I", END_ID)
         first = TaskContext.get().partitionId() << 33
         held, size = [], 0
 
@@ -195,8 +128,3 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048,
     packed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         pack, f"id {kind.simpleString()}, start long, doc_tokens long, sequence_id long, offset long, ids binary")
     return packed.withColumnRenamed("id", id_col)
-
-
-def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
-    """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

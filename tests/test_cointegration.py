@@ -184,3 +184,25 @@ def test_waves_of_candidates_give_the_edges_of_a_full_search(spark, tmp_path):
         edges = edges.unionByName(new)
     gained = edges.where("layer > 1").groupBy("root", "parent").count()
     assert gained.agg(F.max("count")).first()[0] == 5
+
+
+def test_screens_test_pairs_where_the_join_leaves_them(spark):
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=i) for i in range(60)]
+    rng = np.random.default_rng(3)
+    walks = {s: 50 + np.cumsum(rng.normal(size=60)) for s in ("R", "S", "X", "Y")}
+    walks["Y"] = 2 * walks["R"] + rng.normal(size=60)
+
+    def table(symbols, key="symbol", date="bar_date", value="close"):
+        return spark.createDataFrame([(s, d, float(v)) for s in symbols for d, v in zip(days, walks[s])], f"{key} string, {date} date, {value} double")
+
+    core, roots = table("RS"), F.array(F.lit("R"), F.lit("S"))
+    screens = {"candidate": co.coint_screen_stocks(core, table("XY"), roots),
+               "series_name": co.coint_screen_exogenous(core, table("XY", "series_name", "obs_date", "value"), roots)}
+    for name, screen in screens.items():
+        plan = screen._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+        got = {(r.root, r[name]): r for r in screen.collect()}
+        assert set(got) == {(r, x) for r in "RS" for x in "XY"} and got["R", "Y"].cointegrated
+        for (r, x), row in got.items():
+            want = ur.engle_granger(walks[r], walks[x])
+            assert (row.t_stat, row.p_value, row.nobs) == (pytest.approx(want.t_stat), pytest.approx(want.p_value), 60)

@@ -10,9 +10,13 @@ import pandas as pd
 import pytest
 
 from tickloom.functions import names
+from tickloom.functions.columns import select_features, suffix_columns
 from tickloom.operators import cointegration as co
 from tickloom.operators import eda, profile, screening
 from tickloom.plans import features
+from tickloom.plans import queries as q
+from tickloom.plans.tables import Landing
+from tickloom.sources import bars
 
 COLUMNS = names.NUMERIC_COLUMNS
 START = dt.date(2021, 3, 1)
@@ -106,3 +110,81 @@ def test_chain_graph_merges_directions(spark):
                                   "root string, layer int, parent string, child string")
     got = {tuple(r) for r in co.chain_graph(edges).collect()}
     assert got == {("R", "B", "R", 1, 2, 1), ("R", "B", "C", 3, 2, 1), ("Q", "B", "Q", 1, 1, 1)}
+
+
+def test_exogenous_features(spark, tmp_path):
+    rng, parts = np.random.default_rng(5), []
+    for name, n in (("gold", 45), ("oil", 38)):
+        values = np.where(rng.random(n) < 0.1, np.nan, rng.normal(3, 2, n).round(3))
+        parts.append(pd.DataFrame({"series_name": name, "obs_date": [START + dt.timedelta(days=i) for i in range(n)], "value": values}))
+    parts[0].loc[7, "value"] = 5e12
+    long = pd.concat(parts)
+    frame = spark.createDataFrame([(a, b, None if np.isnan(c) else float(c)) for a, b, c in long.itertuples(index=False)],
+                                  "series_name string, obs_date date, value double")
+    got = features.exogenous_feature_table(frame, str(tmp_path)).toPandas().pivot(index="obs_date", columns="feature", values="value")
+    for name, rows in zip(("gold", "oil"), parts):
+        v = rows.set_index("obs_date")["value"].ffill().bfill()
+        want = {name: v, **{f"{name}_lag_{k}": v.shift(k) for k in (1, 2, 3)}}
+        for k in (7, 30):
+            want |= {f"{name}_ma_{k}": v.rolling(k).mean(), f"{name}_std_{k}": v.rolling(k).std()}
+        want = pd.DataFrame(want | {f"{name}_roc": 100 * v.pct_change(), f"{name}_diff": v.diff()})
+        want = want.mask(want <= 0, 1e-10)
+        want = want.mask(want > 1e9).ffill().bfill()
+        want = (want - want.mean()) / want.std(ddof=0)
+        assert want.shape[1] == 10
+        np.testing.assert_allclose(got.loc[want.index, want.columns].to_numpy(float), want.to_numpy(), rtol=1e-5, atol=1e-5)
+
+
+def test_features_are_picked_and_renamed_once(spark):
+    table = spark.createDataFrame([("A", START, 1.0, 2.0)], "symbol string, bar_date date, close double, volume double")
+    picked = select_features(table, ["volume", "close", "volume", "absent", "symbol"])
+    assert picked.columns == ["symbol", "bar_date", "volume", "close"]
+    assert suffix_columns(picked, "_core").columns == ["symbol_core", "bar_date", "volume_core", "close_core"]
+    assert suffix_columns(picked, "_core").first() == ("A", START, 2.0, 1.0)
+
+
+def test_scores_build_only_their_indicators(spark, small_folder):
+    plan = q.symbol_scores(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan and "Pandas" not in plan
+
+
+def test_some_columns_equal_those_of_the_whole_table(spark, small_folder):
+    t = Landing(spark, small_folder)
+    some = ["open", "adx_14", "obv", "momentum_7"]
+    rows = [sorted(map(tuple, t.secondary_indicator_table(*only).select("symbol", "bar_date", *some).collect())) for only in ((), (some,))]
+    assert rows[0] == rows[1]
+
+
+def test_reports_cover_every_section(spark, small_folder):
+    t = Landing(spark, small_folder)
+    report = q.symbol_eda(spark, small_folder).toPandas()
+    assert not report.duplicated(["symbol", "section", "item"]).any()
+    core = set(t.core_closes().select("symbol").distinct().toPandas()["symbol"])
+    sizes = report.groupby(["section", "symbol"]).size().unstack()
+    assert set(sizes.columns) == core and (sizes.loc["return_density_x"] == 1000).all() and (sizes.loc["correlation"] == 25 * 25).all()
+    assert {"trend", "monthly_rsi_last", "monthly_ema_last", "return_histogram", "return_box", "return_density_density"} <= set(sizes.index)
+    months = eda.monthly_candles(t.core_indicator_table()).toPandas()
+    closes = report[report.section == "monthly_close_last"].sort_values(["symbol", "item"])["value"]
+    np.testing.assert_allclose(closes, months.sort_values(["symbol", "month_end"])["close_last"])
+
+
+def test_selection_report_names_each_feature_once(spark, small_folder):
+    report = q.feature_selection_report(spark, small_folder).toPandas().set_index("feature")
+    assert sorted(report.index) == sorted(names.SELECTION_FEATURES) and report["rfe_kept"].sum() == 25
+    assert (report["selected"] == report["vif"].lt(10)).all() and report["mi_binned"].notna().equals(report["selected"])
+    assert report["explained_variance"].sum() == pytest.approx(0.95, abs=0.05)
+
+
+def test_partner_table_joins_features_and_closes(spark, small_folder):
+    got = q.ridge_partner_features(spark, small_folder)
+    assert got.columns == ["root", "partner", "bar_date", *names.TREE_FEATURES, "root_close"]
+    closes = Landing(spark, small_folder).core_closes().withColumnRenamed("symbol", "root")
+    assert got.join(closes, ["root", "bar_date"]).where("root_close = close").count() == got.count() > 0
+
+
+def test_bad_bars_are_kept_beside_the_clean_table(spark, small_folder, tmp_path):
+    raw = Landing(spark, small_folder).price_bars()
+    clean = bars.land_with_quarantine(raw, f"{tmp_path}/clean", f"{tmp_path}/bad")
+    assert clean.count() == bars.land_bars(raw).count()
+    bad = spark.read.parquet(f"{tmp_path}/bad")
+    assert bad.where("reason IS NULL").isEmpty() and bad.count() == bars.quarantined_bars(raw).count() > 0

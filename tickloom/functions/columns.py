@@ -7,7 +7,9 @@ error, and NaN normalisation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -104,3 +106,13 @@ def day_ordinal(d) -> Column:
 
 def round4(c) -> Column:
     return F.round(col(c), 4)
+
+
+def select_features(table: DataFrame, features: Iterable[str], keys: Iterable[str] = ("symbol", "bar_date")) -> DataFrame:
+    """The keys and those of ``features`` that the table has, each once and in this order."""
+    return table.select(*keys, *[f for f in dict.fromkeys(features) if f in set(table.columns) - set(keys)])
+
+
+def suffix_columns(table: DataFrame, suffix: str, keys: Iterable[str] = ("bar_date",)) -> DataFrame:
+    """All columns but the keys renamed, so that two panels can stand side by side."""
+    return table.withColumnsRenamed({c: c + suffix for c in table.columns if c not in set(keys)})

@@ -2,8 +2,8 @@
 
 A series becomes one row that holds its days and values, bounded by the
 calendar. A pair is then one row with two series, so joins move pairs rather
-than pairs times days, and each pair is tested in its own group by the numpy
-kernel in ``functions.unitroot``.
+than pairs times days. Pairs are tested where the join leaves them, many in each
+Arrow batch, by the numpy kernel in ``functions.unitroot``.
 
 Screens pair each candidate with every root by exploding the root list over the
 candidates' rows, so pairs without enough common dates still get a row.
@@ -11,6 +11,8 @@ candidates' rows, so pairs without enough common dates still get a row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from tickloom.functions import names
 from tickloom.functions import unitroot as ur
 from tickloom.operators.components import connected_components
+from tickloom.session import cut_lineage
 
 MIN_COMMON = 20
 SCREEN_P = 0.05
@@ -71,8 +74,10 @@ def adf_test(table: DataFrame) -> DataFrame:
 
 def series_rows(series: DataFrame, side: str) -> DataFrame:
     """(id, days, values) of each (id, day, v) series, one row each, with ``side``
-    before the names."""
-    known = series.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    before the names. Series are few bytes but much work, so they keep all shuffle
+    partitions instead of the few that their size would get."""
+    spread = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = series.where(F.col("v").isNotNull() & ~F.isnan("v")).repartition(spread, "id")
     points = known.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("d"), "v"))).alias("p"))
     return points.select(F.col("id").alias(f"{side}_id"), F.col("p.d").alias(f"{side}_days"), F.col("p.v").alias(f"{side}_values"))
 
@@ -91,15 +96,16 @@ def _test_pairs(min_obs: int):
             row |= dict(zip(("crit_1", "crit_5", "crit_10"), res.crit or (None,) * 3))
         return row
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([test(pair) for pair in pdf.itertuples()], columns=PAIR_SCHEMA.fieldNames())
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pairs in batches:
+            yield pd.DataFrame([test(pair) for pair in pairs.itertuples()], columns=PAIR_SCHEMA.fieldNames())
 
     return run
 
 
 def tested_rows(pairs: DataFrame, min_obs: int) -> DataFrame:
     """Engle-Granger test of y on x for each row of two series (see ``series_rows``)."""
-    return pairs.groupBy("x_id", "y_id").applyInPandas(_test_pairs(min_obs), PAIR_SCHEMA)
+    return pairs.mapInPandas(_test_pairs(min_obs), PAIR_SCHEMA)
 
 
 def pair_tests(ys: DataFrame, xs: DataFrame, pairs: DataFrame, min_obs: int = 0) -> DataFrame:
@@ -113,9 +119,13 @@ def pair_tests(ys: DataFrame, xs: DataFrame, pairs: DataFrame, min_obs: int = 0)
 
 
 def root_tests(ys: DataFrame, xs: DataFrame, roots: Column, min_obs: int = 0) -> DataFrame:
-    """Test of each root, an id in ``ys``, on every series of ``xs`` but itself."""
+    """Test of each root, an id in ``ys``, on every series of ``xs`` but itself.
+
+    The roots' series are written first. Spark then knows how small they are and
+    sends them to the others, which stay where they are."""
+    own = cut_lineage(series_rows(ys, "y"))
     paired = series_rows(xs, "x").select(F.explode(roots).alias("y_id"), "*").where(F.col("y_id") != F.col("x_id"))
-    return tested_rows(paired.join(series_rows(ys, "y"), "y_id", "left"), min_obs)
+    return tested_rows(paired.join(own, "y_id", "left"), min_obs)
 
 
 def engle_granger(core_table: DataFrame, roots: Column) -> DataFrame:

@@ -239,9 +239,9 @@ def kde(bars: DataFrame, points: int = KDE_POINTS, key="symbol", chunk: int = KD
     """Gaussian kernel density of each symbol's daily returns on an even grid.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule with the sample std). Values of
-    a symbol are cut into chunks of ``chunk`` rows; each chunk adds its
-    kernel sums over the whole grid in one vectorised Arrow task, and the
-    partial sums are added per grid point.
+    a symbol are cut into chunks of ``chunk`` rows; each chunk gives its share
+    of the density over the whole grid in one vectorised Arrow task, and the
+    shares are added per grid point.
     """
     vals = _with_group_stats(daily_returns(bars, key))
     vals = vals.where((F.col("n") >= 2) & (F.col("sd") > 0))
@@ -249,7 +249,7 @@ def kde(bars: DataFrame, points: int = KDE_POINTS, key="symbol", chunk: int = KD
     vals = vals.withColumn("_chunk", F.floor((rn - 1) / chunk).cast("long"))
     vals = vals.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), -0.2))
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("point", T.IntegerType()),
-                           T.StructField("x", T.DoubleType()), T.StructField("partial", T.DoubleType())])
+                           T.StructField("x", T.DoubleType()), T.StructField("share", T.DoubleType())])
 
     def partial_sums(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi, h = float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0]), float(pdf["h"].iloc[0])
@@ -259,16 +259,13 @@ def kde(bars: DataFrame, points: int = KDE_POINTS, key="symbol", chunk: int = KD
         for start in range(0, len(x), 256):
             d = (grid[:, None] - x[None, start:start + 256]) / h
             s += np.exp(-0.5 * d * d).sum(axis=1)
+        share = s / (int(pdf["n"].iloc[0]) * h * math.sqrt(2 * math.pi))
         return pd.DataFrame({key: pdf[key].iloc[0], "point": np.arange(1, points + 1, dtype=np.int32),
-                             "x": grid, "partial": s})
+                             "x": grid, "share": share})
 
     parts = (vals.select(key, "_chunk", "x", "lo", "hi", "h", "n")
              .groupBy(key, "_chunk").applyInPandas(partial_sums, schema))
-    norm = vals.groupBy(key).agg(F.first("n").alias("n"), F.first("h").alias("h"))
-    sums = parts.groupBy(key, "point").agg(F.first("x").alias("x"), F.sum("partial").alias("s"))
-    return (sums.join(norm, key)
-            .select(key, "point", "x",
-                    (F.col("s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density")))
+    return parts.groupBy(key, "point").agg(F.first("x").alias("x"), F.sum("share").alias("density"))
 
 
 def box_stats(bars: DataFrame, key="symbol", whis=1.5) -> DataFrame:
@@ -364,7 +361,8 @@ def monthly_last(bars_with_rsi: DataFrame) -> DataFrame:
                                    "rsi_last": last_known("rsi_14")})
 
 
-def monthly_candles(panel: DataFrame) -> DataFrame:
+def monthly_candles(panel: DataFrame, more: dict | None = None) -> DataFrame:
+    """Candles and last averages of each month, with the aggregates ``more``."""
     aggs = {
         "open_first": first_known("open"),
         "high_max": F.max("high"),
@@ -374,7 +372,7 @@ def monthly_candles(panel: DataFrame) -> DataFrame:
         "sma_last": last_known("sma_50"),
         "ema_last": last_known("ema_50"),
     }
-    return monthly(panel, aggs, zero_columns=("volume_sum",))
+    return monthly(panel, aggs | (more or {}), zero_columns=("volume_sum",))
 
 
 # Per-symbol report ----------------------------------------------------------------------
@@ -390,29 +388,31 @@ def _stacked(df: DataFrame, name: str, columns, key="symbol") -> DataFrame:
     return _section(long, name, F.col("item"), F.col("value"), key)
 
 
+def _dated(df: DataFrame, prefix: str, item: str, columns, key="symbol") -> DataFrame:
+    """A section for each column, in one pass over ``df``."""
+    long = df.select(key, F.col(item).alias("item"), *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [key, "item"], list(columns), "column", "value")
+    return long.select(F.col(key).alias("symbol"), F.concat(F.lit(prefix), "column").alias("section"),
+                       F.col("item").cast("string").alias("item"), "value")
+
+
 def symbol_report(panel: DataFrame, bars: DataFrame) -> DataFrame:
     """One long table (symbol, section, item, value) per symbol: the close
     trend, monthly candles and month-end RSI, correlations of all columns, and
     the histogram, density and box statistics of daily returns."""
     trend = _stacked(linear_trend(panel), "trend",
                      ["n", "slope", "intercept", "r_value", "p_value", "std_err"])
-    candles = monthly_candles(panel)
-    monthly_parts = [
-        _section(candles, f"monthly_{c}", F.col("month_end"), F.col(c))
-        for c in ("open_first", "high_max", "low_min", "close_last", "volume_sum",
-                  "sma_last", "ema_last")]
-    rsi = _section(monthly(panel, {"rsi_last": last_known("rsi_14")}), "monthly_rsi_last",
-                   F.col("month_end"), F.col("rsi_last"))
+    months = _dated(monthly_candles(panel, {"rsi_last": last_known("rsi_14")}), "monthly_", "month_end",
+                    ["open_first", "high_max", "low_min", "close_last", "volume_sum", "sma_last", "ema_last", "rsi_last"])
     corr_part = _section(correlation_matrix(panel), "correlation",
                          F.concat_ws("/", "col_a", "col_b"), F.col("corr"))
-    density = kde(bars)
-    density_parts = [_section(density, f"return_density_{c}", F.col("point"), F.col(c)) for c in ("x", "density")]
+    density = _dated(kde(bars), "return_density_", "point", ["x", "density"])
     hist = histogram(bars)
     hist_part = _section(hist, "return_histogram", F.col("bin"), F.col("count"))
     box = _stacked(box_stats(bars), "return_box",
                    ["n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
                     "outliers_low", "outliers_high"])
     out = trend
-    for part in monthly_parts + density_parts + [rsi, corr_part, hist_part, box]:
+    for part in (months, density, corr_part, hist_part, box):
         out = out.unionByName(part)
     return out

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from tickloom.functions import names
 from tickloom.functions.columns import (full_max, full_mean, full_min, full_std,
                                         full_sum, running, safe_div, series_window)
+from tickloom.operators.windows import fill_forward_back
 
 KEY = "symbol"
 ORDER = "bar_date"
@@ -194,33 +195,45 @@ def close_vs_ema_exprs():
             "ratio_close_ema": safe_div(F.col("close"), F.col("ema_50"))}
 
 
-PANEL_COLUMNS = ["symbol", "bar_date"] + names.NUMERIC_COLUMNS
+# What each step adds, and whether it needs the previous row's prices.
+STEPS = [
+    (("sma_50", "bbm", "bbu", "bbl"), with_bollinger, False),
+    (("rsi_14",), with_rsi, True),
+    (("true_range", "atr_14", "adx_14", "dx"), with_atr, True),
+    (("adx_14", "dx"), lambda df: with_adx(df, keep_parts=True), True),
+    (("cci_20",), with_cci, False),
+    (("stoch_k", "stoch_d"), with_stochastic, False),
+    (tuple(f"momentum_{k}" for k in MOMENTUM_LAGS), with_momentum, False),
+    (("obv",), with_obv, True),
+]
 
 
-def indicator_panel(bars: DataFrame, extra=(), carry=(), fill=()) -> DataFrame:
-    """All twenty indicators for every symbol's daily bars.
+def indicator_panel(bars: DataFrame, extra=(), carry=(), fill=(), only=names.NUMERIC_COLUMNS) -> DataFrame:
+    """All twenty indicators for every symbol's daily bars, or the columns ``only``.
 
     ``bars`` holds one row per (symbol, bar_date) with the five bar columns.
     Extra columns listed in ``extra`` (intermediate indicators such as
     true_range) are kept in the output, and so are the input columns listed
     in ``carry`` (constants per symbol, such as its role). Columns in
-    ``fill`` are filled forward and then backward within each symbol in the
-    final Arrow pass, which saves a second exchange and window pass.
+    ``fill`` are filled forward and then backward within each symbol: in the
+    final Arrow pass where there is one, which saves a second window pass.
     """
-    base = bars.select("symbol", "bar_date", *names.BAR_COLUMNS, *carry)
-    df = with_prev(base)
-    df = with_bollinger(df)
-    df = with_rsi(df)
-    df = with_atr(df)
-    df = with_adx(df, keep_parts="dx" in extra)
-    df = with_cci(df)
-    df = with_stochastic(df)
-    df = with_momentum(df)
-    df = with_obv(df)
-    # The Arrow pass goes last: its input is then already hash-partitioned by
-    # symbol from the windows, so it adds no exchange of its own.
-    df = with_ema(df.drop("_pc", "_ph", "_pl"), fill=fill)
-    return df.select(*PANEL_COLUMNS, *extra, *carry)
+    wanted = [c for c in names.NUMERIC_COLUMNS if c in set(only)] + list(extra)
+    fill = [c for c in fill if c in wanted]
+    steps = [(step, needs_prev) for outputs, step, needs_prev in STEPS if set(outputs) & set(wanted)]
+    df = bars.select("symbol", "bar_date", *names.BAR_COLUMNS, *carry)
+    if any(needs_prev for _, needs_prev in steps):
+        df = with_prev(df)
+    for step, _ in steps:
+        df = step(df)
+    df = df.select("symbol", "bar_date", *[c for c in dict.fromkeys(["close", *wanted]) if c not in EMA_OUTPUTS], *carry)
+    if set(EMA_OUTPUTS) & set(wanted):
+        # The Arrow pass goes last: its input is then already hash-partitioned by
+        # symbol from the windows, so it adds no exchange of its own.
+        df = with_ema(df, fill=fill)
+    elif fill:
+        df = fill_forward_back(df, fill)
+    return df.select("symbol", "bar_date", *wanted, *carry)
 
 
 def indicator_signals(panel: DataFrame) -> DataFrame:

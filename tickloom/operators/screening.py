@@ -15,13 +15,17 @@ from tickloom.functions import names
 from tickloom.functions.columns import series_window
 
 
+SPREAD_COLUMNS = ("open", "momentum_1", "momentum_30", "momentum_50")
+SCORED_COLUMNS = ("atr_14", *SPREAD_COLUMNS)  # all that scores need of an indicator table
+
+
 def score_features(table: DataFrame, key="symbol", order="bar_date") -> DataFrame:
     """The five scoring features of every row: atr_14 three rows back and the
     sample std of the previous three values of four columns."""
     w = series_window(key, order)
     prev3 = w.rowsBetween(-3, -1)
     cols = {"atr_14_lag_3": F.lag(F.col("atr_14").cast("double"), 3).over(w)}
-    for c in ("open", "momentum_1", "momentum_30", "momentum_50"):
+    for c in SPREAD_COLUMNS:
         cols[f"{c}_lag_std_1_3"] = F.stddev_samp(F.col(c).cast("double")).over(prev3)
     return table.select(key, order, *[e.alias(n) for n, e in cols.items()])
 

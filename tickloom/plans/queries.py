@@ -18,6 +18,7 @@ from tickloom.operators import cointegration as co
 from tickloom.operators import eda
 from tickloom.operators import gaps
 from tickloom.operators import indicators as ind
+from tickloom.operators import neighbours
 from tickloom.operators import profile as prof
 from tickloom.operators import ridge as rd
 from tickloom.operators import screening as scr
@@ -50,11 +51,9 @@ def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def land_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Clean daily bars: validated, one row per symbol and day, latest fetch wins.
-
-    The clean table is written partitioned by nothing but its own files; the
-    quarantine is a separate job over the same validation rules.
-    """
-    return _written(Landing(spark, folder).clean_bars(), spark, "clean-bars")
+    Rows that break a rule are written beside them, with the rule."""
+    path = work_dir(spark, "bars")
+    return bars_src.land_with_quarantine(Landing(spark, folder).price_bars(), f"{path}/clean", f"{path}/quarantine")
 
 
 def quarantined_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,13 +323,14 @@ def monthly_last(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_candles(spark: SparkSession, folder: str) -> DataFrame:
-    return eda.monthly_candles(indicator_panel(spark, folder))
+    needed = [*names.BAR_COLUMNS, "sma_50", "ema_50"]
+    return eda.monthly_candles(ind.indicator_panel(Landing(spark, folder).clean_bars(), only=needed))
 
 
 # Screening and calendars -------------------------------------------------------------------
 
 def symbol_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return scr.symbol_scores(Landing(spark, folder).secondary_indicator_table())
+    return scr.symbol_scores(Landing(spark, folder).secondary_indicator_table(scr.SCORED_COLUMNS))
 
 
 def top_symbols(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
@@ -339,11 +339,8 @@ def top_symbols(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
 
 def screen_universe(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
     """Indicator rows of the k best-scoring secondary symbols, written out."""
-    table = Landing(spark, folder).secondary_indicator_table()
-    screened = scr.screen(table, scr.top_symbols(scr.symbol_scores(table), k))
-    path = work_dir(spark, "screened")
-    screened.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = secondary_indicator_table(spark, folder)
+    return _written(scr.screen(table, scr.top_symbols(scr.symbol_scores(table), k)), spark, "screened")
 
 
 def restrict_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,9 +496,8 @@ def chain_connected(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_eda(spark: SparkSession, folder: str) -> DataFrame:
     """Per-symbol exploratory report of the core symbols, as one long table."""
-    t = Landing(spark, folder)
-    panel = t.core_indicator_table()
-    return eda.symbol_report(panel, t.core_bars())
+    bars = _written(Landing(spark, folder).core_bars(), spark, "core-bars")
+    return eda.symbol_report(core_indicator_table(spark, folder), bars)
 
 
 # Ridge baseline ------------------------------------------------------------------------------------
@@ -690,6 +686,13 @@ def binned_mutual_information(spark: SparkSession, folder: str) -> DataFrame:
     return _binned_mi(spark, folder)[1]
 
 
+def mutual_information(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest-neighbour mutual information of the close with each VIF-kept feature."""
+    rows, s = _selection(spark, folder)
+    kept = [r.feature for r in _vif(spark, s).where("kept").collect()]
+    return neighbours.mutual_information(rows, kept)
+
+
 def rank_features(spark: SparkSession, folder: str) -> DataFrame:
     """Kept features ranked by VIF and by binned mutual information."""
     vif, mi = _binned_mi(spark, folder)

@@ -78,8 +78,8 @@ class Landing:
     def core_indicator_table(self) -> DataFrame:
         return indicator_table(self.core_bars(), F.broadcast(self.core_symbols()), "core")
 
-    def secondary_indicator_table(self) -> DataFrame:
-        return indicator_table(self.clean_bars(), self.secondary_symbols(), "secondary")
+    def secondary_indicator_table(self, only=names.NUMERIC_COLUMNS) -> DataFrame:
+        return indicator_table(self.clean_bars(), self.secondary_symbols(), "secondary", only)
 
     def roles(self) -> DataFrame:
         """(symbol, role) of both universes; they are disjoint."""
@@ -110,8 +110,9 @@ def filled_closes(bars: DataFrame) -> DataFrame:
     return filled.where(F.col("bar_date") >= F.lit(names.TRIM_FROM).cast("date"))
 
 
-def indicator_table(clean: DataFrame, symbols: DataFrame, role: str | None = None) -> DataFrame:
-    """Bars of the given symbols in the research range with all indicators,
+def indicator_table(clean: DataFrame, symbols: DataFrame, role: str | None = None,
+                    only=names.NUMERIC_COLUMNS) -> DataFrame:
+    """Bars of the given symbols in the research range with all indicators (or ``only`` some),
     filled per symbol and trimmed after the warm-up.
 
     ``symbols`` holds the symbol column and, when ``role`` is not given, a
@@ -120,5 +121,5 @@ def indicator_table(clean: DataFrame, symbols: DataFrame, role: str | None = Non
     if role is not None:
         symbols = symbols.select("symbol").withColumn("role", F.lit(role))
     bars = in_research_range(clean.join(symbols.select("symbol", "role"), "symbol"))
-    filled = indicator_panel(bars, carry=("role",), fill=names.NUMERIC_COLUMNS)
+    filled = indicator_panel(bars, carry=("role",), fill=names.NUMERIC_COLUMNS, only=only)
     return filled.where(F.col("bar_date") >= F.lit(names.TRIM_FROM).cast("date"))

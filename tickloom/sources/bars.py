@@ -120,6 +120,14 @@ def land_bars(raw: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     return latest_per_key(good).select(*BAR_FIELDS)
 
 
+def land_with_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write the clean table and, beside it, every bad row with its reason;
+    returns the clean table as written."""
+    quarantined_bars(raw).write.mode("overwrite").parquet(quarantine_path)
+    land_bars(raw).write.mode("overwrite").parquet(clean_path)
+    return raw.sparkSession.read.parquet(clean_path)
+
+
 def clean_bars(spark: SparkSession, path: str) -> DataFrame:
     return land_bars(read_price_bars(spark, path))
 

@@ -5,9 +5,11 @@ number of copies: the whole part is certain, the fractional part is an
 inclusion probability. The cube method moves these probabilities through the
 null space of the balancing constraints (number of documents and number of
 words) until they are 0 or 1, so both totals stay where they were. Each block
-of a source flies on its own and leaves at most two open probabilities; the
-open ones of many blocks form new blocks, until one block is left per source,
-whose last two documents are rounded to the closest word total.
+of a source flies on its own and leaves at most two open probabilities, besides
+a few documents of every order of size that it holds back; the open ones of many
+blocks form new blocks, until one block is left per source. There the documents
+held back land together with the last open ones: of all ways to take them, the
+one whose word total comes closest is chosen.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from tickloom.session import cut_lineage
 
 BLOCK_ROWS = 4096
+HELD_BACK = 48  # documents of a block, at most a quarter of it
+NEAR_ENOUGH = 0.002  # of a source's target; beyond it the landing may also repeat documents
 EDGE = 1e-9  # probabilities this close to 0 or 1 are decided
 
 
@@ -74,13 +78,44 @@ def fly(shares: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.n
     return np.array(share)
 
 
-def land(shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round the last open shares so that the word total moves least."""
+def held_back(sizes: np.ndarray, most: int) -> np.ndarray:
+    """Which documents wait for the landing: some of every order of size."""
+    order = pd.Series(np.frexp(sizes)[1])
+    turn = order.groupby(order).cumcount().to_numpy()
+    mask = np.zeros(len(sizes), bool)
+    mask[np.lexsort((np.arange(len(sizes)), turn))[:most]] = True
+    return mask & (sizes > 0)
+
+
+def closest_sum(sizes: list[int], wanted: float) -> list[int]:
+    """0 or 1 for each size, so that the sum of those taken is closest to ``wanted``."""
+    reached = [1]  # bit n is set when some of the sizes so far add up to n
+    for size in sizes:
+        reached.append(reached[-1] | reached[-1] << size)
+    bits = reached[-1]
+    low = bits & ((1 << math.floor(wanted) + 1) - 1)
+    below, high = low.bit_length() - 1, bits >> math.floor(wanted) + 1
+    above = math.floor(wanted) + (high & -high).bit_length() if high else None
+    total = below if above is None or wanted - below <= above - wanted else above
+    taken = []
+    for size, before in zip(reversed(sizes), reversed(reached[:-1]), strict=True):
+        taken.append(0 if before >> total & 1 else 1)
+        total -= size * taken[-1]
+    return taken[::-1]
+
+
+def land(shares: np.ndarray, sizes: np.ndarray, whole: int, most: int, allowed: float) -> np.ndarray:
+    """Whole numbers for the open ``shares``, so that the word total moves least.
+
+    Each document is taken ``whole`` or one time more; if that misses the total by
+    over ``allowed`` words, from never to ``most`` times.
+    """
     at = np.flatnonzero((shares > 0) & (shares < 1))
-    choices = [[(code >> i) & 1 for i in range(len(at))] for code in range(1 << len(at))]
-    best = min(choices, key=lambda c: (abs(float(np.dot(np.array(c) - shares[at], sizes[at]))), c))
-    out = shares.copy()
-    out[at] = best
+    out, size, wanted = shares.copy(), sizes[at].tolist(), float(shares[at] @ sizes[at])
+    out[at] = closest_sum(size, max(0.0, wanted))
+    if abs(out[at] @ sizes[at] - wanted) > allowed:
+        every = closest_sum(size * most, wanted + whole * sum(size))
+        out[at] = np.reshape(every, (most, len(size))).sum(0) - whole
     return out
 
 
@@ -89,8 +124,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
                 key_col: str | None = None) -> DataFrame:
     """(id, size, source_size, target, copies) for each row of ``docs``.
 
-    ``copies`` says how often the mix takes the document, at most ``cap``
-    rounded up. Sources take ``weights`` in code-point order, null last, over
+    ``copies`` says how often the mix takes the document, at most ``cap`` times. Sources take ``weights`` in code-point order, null last, over
     and over. Null texts have size 0; a source without words has target 0 and
     is not taken. Repeated rows count as so many documents. Reruns agree: the
     luck of a block depends on its rows alone. The totals per source, one row
@@ -114,23 +148,28 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     known = units.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in known.schema)
 
+    open_rows = 2 + min(HELD_BACK, BLOCK_ROWS // 4)  # of a block after its flight
+
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         # Long documents first: what stays open at the end is short.
         order = ["size", "id", "share", *["key"] * bool(key_col)]
         group = group.sort_values(order, ascending=[False] + [True] * (len(order) - 1), ignore_index=True)
-        size = group["size"].to_numpy(np.int64)
+        size, share = group["size"].to_numpy(np.int64), group["share"].to_numpy(float)
+        wait = held_back(size, open_rows - 2)
         seed = [int(group["source_no"].iloc[0]), len(group), int(size.sum())]
-        shares = fly(group["share"].to_numpy(float), size, np.random.default_rng(seed))
-        return group.assign(share=land(shares, size) if group["blocks"].iloc[0] == 1 else shares)
+        share[~wait] = fly(share[~wait], size[~wait], np.random.default_rng(seed))
+        if group["blocks"].iloc[0] == 1:
+            share = land(share, size, int(group["whole"].iloc[0]), math.floor(cap), NEAR_ENOUGH * float(group["target"].iloc[0]))
+        return group.assign(share=share)
 
     is_open, done = F.col("share").between(EDGE, 1 - EDGE), []
     blocks = max((row[-1] for row in table), default=0)
     while blocks:
         done.append(known.where(~is_open))
-        block = F.pmod(F.xxhash64("id", "size", "blocks"), "blocks")
+        block = F.pmod(F.xxhash64("id", "size", "blocks", *["key"] * bool(key_col)), "blocks")
         known = cut_lineage(known.where(is_open).groupBy("source_no", block.alias("block")).applyInPandas(settle, schema)
-                            .withColumn("blocks", F.ceil(2 * F.col("blocks") / BLOCK_ROWS).cast("int")))
-        blocks = 0 if blocks == 1 else math.ceil(2 * blocks / BLOCK_ROWS)
+                            .withColumn("blocks", F.ceil(open_rows * F.col("blocks") / BLOCK_ROWS).cast("int")))
+        blocks = 0 if blocks == 1 else math.ceil(open_rows * blocks / BLOCK_ROWS)
     for part in done:
         known = known.unionByName(part)
     return known.select(F.col("id").alias(id_col), "size", "source_size", "target",

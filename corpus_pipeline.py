@@ -3,6 +3,8 @@
 Each stage is a function of (spark, docs, folder) that works on what the stage
 before it kept; ``folder`` holds the landed tables, such as the quality labels.
 Stages write their result as Parquet, so each can be rerun from the last one.
+They accept null ids, repeated rows, empty tables and further columns of any
+name; all but the last return the columns that they were given.
 """
 
 from __future__ import annotations
@@ -19,20 +21,25 @@ from tickloom.llm.tokens import tokenizer_file
 from tickloom.session import cut_lineage, work_dir
 
 
-ROW = "stage_row"
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number that is unique for each row, repeated rows and
-    null ids included. The rows are written, so that every use sees the same numbers."""
-    path = work_dir(docs.sparkSession, "rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number that is unique for each row, repeated rows and null
+    ids included, and the name of that column. The rows are written, so that
+    every use sees the same numbers."""
+    row = free_name(docs, "stage_row")
+    return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
-def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
+def keep_rows(rows: DataFrame, kept: DataFrame, row: str) -> DataFrame:
     """Those of the numbered ``rows`` whose number is in ``kept``."""
-    return rows.join(cut_lineage(kept), ROW, "left_semi").drop(ROW)
+    return rows.join(cut_lineage(kept), row, "left_semi").drop(row)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,27 +49,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row with the largest id of each group of equal texts."""
-    rows = numbered(docs)
-    found = exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("id"), "text"), id_col="id")
-    return keep_rows(rows, found.where("kept").select(f"id.{ROW}"))
+    rows, row = numbered(docs)
+    found = exact_duplicates(rows.select(F.struct("doc_id", row).alias("id"), "text"), id_col="id")
+    return keep_rows(rows, found.where("kept").select(f"id.{row}"), row)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row with the smallest id of each group of similar texts; a null
     id stays only in a group without other ids."""
-    rows = numbered(docs)
-    nulls_last = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    rows, row = numbered(docs)
+    nulls_last = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
     groups = near_duplicates(rows.select(nulls_last.alias("id"), "text"), shingle_words=3, max_bits=2, id_col="id")
-    return keep_rows(rows, groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(f"id.{ROW}"))
+    return keep_rows(rows, groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(f"id.{row}"), row)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
-    rows = numbered(docs)
-    copies = cut_lineage(mix_sources(rows, key_col=ROW).where("copies > 0").select(ROW, "copies"))
-    taken = rows.join(copies, ROW)
-    repeated = taken.withColumn(ROW, F.explode(F.array_repeat(F.lit(1), copies["copies"])))
-    return repeated.select(*docs.columns)
+    rows, row = numbered(docs)
+    times = free_name(rows, "times")
+    mix = mix_sources(rows.select("doc_id", "text", "source", row), key_col=row)
+    taken = rows.join(cut_lineage(mix.where("copies > 0").select(row, F.col("copies").alias(times))), row)
+    return taken.withColumn(row, F.explode(F.array_repeat(F.lit(1), F.col(times)))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -126,7 +126,7 @@ def test_exogenous_features(spark, tmp_path):
         v = rows.set_index("obs_date")["value"].ffill().bfill()
         want = {name: v, **{f"{name}_lag_{k}": v.shift(k) for k in (1, 2, 3)}}
         for k in (7, 30):
-            want |= {f"{name}_ma_{k}": v.rolling(k).mean(), f"{name}_std_{k}": v.rolling(k).std()}
+            want |= {f"{name}_ma_{k}": v.rolling(k).mean(), f"{name}_std_{k}": v.rolling(k).apply(lambda w: np.std(w, ddof=1))}
         want = pd.DataFrame(want | {f"{name}_roc": 100 * v.pct_change(), f"{name}_diff": v.diff()})
         want = want.mask(want <= 0, 1e-10)
         want = want.mask(want > 1e9).ffill().bfill()

@@ -38,6 +38,22 @@ def test_byte_network_gradients():
         assert grad[at] == pytest.approx((sides[0] - sides[1]) / 2e-3, rel=0.02), name
 
 
+def test_windows_cover_every_position_once():
+    tagger, rng = ByteTagger.new(["a", "b", "c"]), np.random.default_rng(2)
+    texts = [bytes(rng.integers(32, 127, n).astype(np.uint8)) for n in (1, 63, 64, 65, 300, 640)]
+    got = tagger.shares(texts)
+    for text, shares in zip(texts, got, strict=True):
+        low, total = text.lower(), 0
+        if len(low) < 64:
+            total = tagger.labels(np.frombuffer(((low + b" ") * 64)[:64], np.uint8)[None])[0][0].mean(0)
+        else:
+            for at in range(0, len(low), 64):
+                start = min(at, len(low) - 64)
+                probs = tagger.labels(np.frombuffer(low[start:start + 64], np.uint8)[None])[0][0]
+                total = total + probs[at - start:].sum(0) / len(low)
+        assert shares == pytest.approx(total, abs=1e-5)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = jobs.table(spark, folder, "documents").select("doc_id", "lang")

@@ -1,11 +1,10 @@
 """Language identification with a bidirectional gated recurrent network.
 
-The network reads the bytes of one word after another, forwards and backwards,
-and labels every position with a probability for each language; a document's
-probabilities are the mean over all its positions. Words longer than
-``SPAN`` bytes are read in spans of that length, so no byte is left out. A word
-gives the same labels wherever it stands, so each task runs the network once
-for each distinct word it holds and adds the labels up by document.
+The network reads the bytes of a text in windows of ``WINDOW`` bytes, which hold
+about ten words, forwards and backwards, and labels every position with a
+probability for each language; a document's probabilities are the mean over all
+its positions. The last window of a text ends where the text ends and counts only
+what the window before it left. A text shorter than a window is repeated to fill it.
 
 Training is backpropagation through time in numpy on a bounded sample.
 """
@@ -24,14 +23,13 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import in_groups
 from tickloom.llm.training_sample import sample_by_label
 
-SPAN = 12
+WINDOW = 64
 UNITS = 8
 SAMPLE_DOCS = 300  # of each language, one passage of each
 PASSAGE = 2_000  # characters, from a hashed place in the text
-STEPS, WORDS_A_STEP = 900, 256
-CACHE_SPANS = 250_000
-GROUP_BYTES = 1 << 21  # of text labelled together
-SPANS = re.compile(rb"\S{1,%d}" % SPAN)
+STEPS, WINDOWS_A_STEP = 500, 96
+GROUP_BYTES = 1 << 20  # of text labelled together
+WINDOWS_AT_ONCE = 1024
 UNKNOWN = "und"
 
 
@@ -56,7 +54,7 @@ class ByteTagger:
         return cls(languages, weights | {"bias": np.zeros(len(languages), np.float32)})
 
     def run(self, data: np.ndarray, side: int) -> tuple[np.ndarray, list]:
-        """States after each byte of equally long words, and what the way back needs."""
+        """States after each byte of equally long windows, and what the way back needs."""
         units, h_in = self.weights["h0"].shape[0], self.weights[f"h{side}"]
         inputs, state, states, steps = self.weights[f"x{side}"], np.zeros((len(data), units), np.float32), [], []
         for t in range(data.shape[1]):
@@ -70,7 +68,7 @@ class ByteTagger:
         return np.stack(states, 1), steps
 
     def labels(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
-        """Probabilities (word, position, language) of equally long words."""
+        """Probabilities (window, position, language) of equally long windows."""
         ahead, steps0 = self.run(data, 0)
         back, steps1 = self.run(data[:, ::-1], 1)
         states = np.concatenate([ahead, back[:, ::-1]], 2)
@@ -104,34 +102,84 @@ class ByteTagger:
             grads |= {f"x{side}": dx, f"h{side}": dh}
         return grads
 
-    def train(self, spans: list[bytes], target: np.ndarray, steps: int = STEPS, seed: int = 3) -> None:
-        """Adam over batches of equally long spans, drawn by how many bytes they hold."""
-        rng, length = np.random.default_rng(seed), np.array([len(s) for s in spans])
-        groups = [(np.frombuffer(b"".join(spans[i] for i in at), np.uint8).reshape(len(at), n), target[at])
-                  for n in range(1, SPAN + 1) if len(at := np.flatnonzero(length == n))]
-        weight = np.array([g[0].size for g in groups], float)
+    def train(self, data: np.ndarray, target: np.ndarray, steps: int = STEPS, seed: int = 3) -> None:
+        """Adam over batches of windows."""
+        rng = np.random.default_rng(seed)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
-            data, labels = groups[rng.choice(len(groups), p=weight / weight.sum())]
-            at = rng.integers(0, len(data), WORDS_A_STEP)
+            at = rng.integers(0, len(data), WINDOWS_A_STEP)
             rate = 0.02 * min(1, 2 * (1 - step / (steps + 1)))
-            for k, g in self.gradients(data[at], labels[at]).items():
+            for k, g in self.gradients(data[at], target[at]).items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.001 * (g * g - second[k])
                 self.weights[k] -= rate * (first[k] / (1 - 0.9 ** step)) / (
                     np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
 
-    def span_sums(self, spans: list[bytes]) -> np.ndarray:
-        """Each span's probabilities, summed over its positions."""
-        sums, length = np.zeros((len(spans), len(self.languages)), np.float32), np.array([len(s) for s in spans])
-        for n in range(1, SPAN + 1):
-            where = np.flatnonzero(length == n)
-            for start in range(0, len(where), 4096):
-                at = where[start:start + 4096]
-                data = np.frombuffer(b"".join([spans[i] for i in at]), np.uint8).reshape(len(at), n)
-                sums[at] = self.labels(data)[0].sum(1)
-        return sums
+    def states(self, data: np.ndarray, side: int, out: np.ndarray) -> None:
+        """What ``run`` gives, as (position, unit, window) in ``out``, without what training needs."""
+        units = self.weights["h0"].shape[0]
+        half = np.repeat(np.float32([0.5, 1]), [2 * units, units])  # a sigmoid is a tanh of half its input
+        table, h_in = (np.ascontiguousarray((self.weights[f"{k}{side}"] * half).T) for k in "xh")
+        x, h = np.empty((2, 3 * units, len(data)), np.float32)  # reused: making new arrays costs more than filling them
+        state, gates, new = np.zeros((units, len(data)), np.float32), h[:2 * units], h[2 * units:]
+        for at, after in zip(np.ascontiguousarray(data.T).astype(np.intp), out, strict=True):
+            np.take(table, at, axis=1, out=x, mode="clip")
+            np.matmul(h_in, state, out=h)
+            gates += x[:2 * units]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            new *= gates[units:]
+            new += x[2 * units:]
+            np.tanh(new, out=new)
+            state -= new
+            state *= gates[:units]
+            state += new
+            after[:] = state
+
+    def window_sums(self, data: np.ndarray, skip: np.ndarray) -> np.ndarray:
+        """Each window's probabilities, summed over its positions from ``skip`` on."""
+        units, (count, length) = self.weights["h0"].shape[0], data.shape
+        states = np.empty((length, 2 * units, count), np.float32)
+        self.states(data, 0, states[:, :units])
+        self.states(data[:, ::-1], 1, states[::-1, units:])
+        odds = self.weights["out"].T @ states
+        odds += self.weights["bias"][:, None]
+        odds -= odds.max(1, keepdims=True)
+        np.exp(odds, out=odds)
+        odds /= odds.sum(1, keepdims=True)
+        odds *= (np.arange(length)[:, None] >= skip)[:, None]
+        return odds.sum(0, dtype=float).T
+
+    def shares(self, texts: list[bytes]) -> np.ndarray:
+        """Mean probabilities (text, language) over all positions of texts that aren't empty."""
+        total, size = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        parts = ((i, t[at:at + GROUP_BYTES]) for i, t in enumerate(texts) for at in range(0, len(t), GROUP_BYTES))
+        for group in in_groups(parts, GROUP_BYTES, lambda part: len(part[1])):
+            found = [windows(text) for _, text in group]
+            data, skip = (np.concatenate(c) for c in zip(*found, strict=True))
+            owner = np.repeat([i for i, _ in group], [len(skip) for _, skip in found])
+            for at in range(0, len(data), WINDOWS_AT_ONCE):
+                part = slice(at, at + WINDOWS_AT_ONCE)
+                np.add.at(total, owner[part], self.window_sums(data[part], skip[part]))
+            np.add.at(size, owner, WINDOW - skip)
+        return total / size[:, None]
+
+
+def windows(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(window, byte) of a text that isn't empty, and how many leading positions
+    of each window count elsewhere."""
+    low, whole = text.lower(), len(text) // WINDOW
+    if not whole:
+        low = (low + b" ") * (WINDOW // (len(low) + 1) + 1)
+        return np.frombuffer(low[:WINDOW], np.uint8)[None], np.zeros(1, np.int64)
+    data = np.frombuffer(low, np.uint8)
+    rest = len(low) - whole * WINDOW
+    rows, skip = data[:whole * WINDOW].reshape(whole, WINDOW), np.zeros(whole + (rest > 0), np.int64)
+    if rest:
+        rows, skip[-1] = np.concatenate([rows, data[None, -WINDOW:]]), WINDOW - rest
+    return rows, skip
 
 
 def train_tagger(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sample_docs: int = SAMPLE_DOCS) -> ByteTagger | None:
@@ -146,15 +194,11 @@ def train_tagger(docs: DataFrame, id_col: str, text_col: str, lang_col: str, sam
             .select(F.col(lang_col).alias("lang"), F.substr(text_col, start.cast("int"), F.lit(PASSAGE)).alias("text"))
             .collect())
     languages = sorted({r["lang"] for r in rows})
-    spans, target = [], []
-    for row in sorted(rows):
-        found = SPANS.findall(row["text"].lower().encode())
-        spans += found
-        target += [languages.index(row["lang"])] * len(found)
-    if not spans:
+    found = [(windows(r["text"].encode())[0], languages.index(r["lang"])) for r in sorted(rows) if r["text"]]
+    if not found:
         return None
     tagger = ByteTagger.new(languages)
-    tagger.train(spans, np.array(target))
+    tagger.train(np.concatenate([w for w, _ in found]), np.repeat([i for _, i in found], [len(w) for w, _ in found]))
     return tagger
 
 
@@ -162,47 +206,20 @@ def has_letter(text: bytes) -> bool:
     return re.search(rb"[A-Za-z]", text) is not None or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
-class SpanLabels:
-    """Labels of whole texts; each distinct span lately seen is run once."""
-
-    def __init__(self, tagger: ByteTagger):
-        self.tagger = tagger
-        self.rows: dict[bytes, int] = {}
-        self.sums = np.zeros((0, len(tagger.languages)), np.float32)
-
-    def shares(self, texts: list[bytes]) -> np.ndarray:
-        """Mean probabilities (text, language) over all positions of each text."""
-        total, size = np.zeros((len(texts), len(self.tagger.languages))), np.zeros(len(texts))
-        parts = ((i, t[at:at + GROUP_BYTES]) for i, t in enumerate(texts) for at in range(0, len(t), GROUP_BYTES))
-        for group in in_groups(parts, GROUP_BYTES, lambda part: len(part[1])):
-            split = [SPANS.findall(text.lower()) for _, text in group]
-            spans = set().union(*split)
-            new = list(spans - self.rows.keys())
-            if len(self.rows) + len(new) > CACHE_SPANS:
-                self.rows, self.sums, new = {}, self.sums[:0], list(spans)
-            if new:
-                self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-                self.sums = np.concatenate([self.sums, self.tagger.span_sums(new)])
-            for (i, _), found in zip(group, split, strict=True):
-                total[i] += self.sums[list(map(self.rows.__getitem__, found))].sum(0, dtype=float) if found else 0
-                size[i] += sum(map(len, found))
-        return total / np.maximum(size, 1)[:, None]
-
-
 def identify_language(text: Column | str, tagger: ByteTagger | None) -> Column:
     """Struct (lang, score) for whole texts; the score is the mean probability
     of the language over all positions. A text that is null or has no letter,
-    or any text without a trained tagger, gives ``und`` and 0."""
+    or any text without a trained tagger, gives ``und`` and 0. Each row is judged
+    by its text alone, so repeated rows agree and other columns play no part."""
 
     @F.arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        labels = SpanLabels(tagger) if tagger else None
         for column in batches:
             texts = [v.as_py() or b"" for v in column.cast(pa.binary())]
             langs, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             known = [i for i, t in enumerate(texts) if has_letter(t)] if tagger else []
             if known:
-                shares = labels.shares([texts[i] for i in known])
+                shares = tagger.shares([texts[i] for i in known])
                 langs[known] = np.array(tagger.languages, object)[shares.argmax(1)]
                 scores[known] = np.minimum(shares.max(1), 1)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])

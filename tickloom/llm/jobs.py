@@ -19,7 +19,7 @@ from tickloom.llm.simhash import near_duplicates
 from tickloom.llm.token_store import read_token_store, write_token_store
 from tickloom.llm.tokens import tokenizer_file
 from tickloom.llm.training_sample import held_out
-from tickloom.llm.url_filter import PATTERNS, UrlRule, judge_urls
+from tickloom.llm.url_filter import PATTERNS, UrlRule, judge_urls, read_rules
 from tickloom.llm.vector_search import quantise, top_k
 from tickloom.session import work_dir
 
@@ -50,23 +50,26 @@ def joined(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
 
-def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan every document for credentials, each distinct text once, and list
-    the places found in each document."""
+def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Scan every document for credentials, each distinct text once, and list the
+    places found in each document. With the ``ledger`` folder of an earlier run
+    only texts are searched that it hasn't seen."""
     versions = table(spark, folder, "documents").select("doc_id", "text")
-    found = scan_versions(versions, work_dir(spark, "secret-ledger"), path_col="doc_id")
+    found = scan_versions(versions, ledger or work_dir(spark, "secret-ledger"), path_col="doc_id")
     base = ("assign", "access", "hex")
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts, F.sha2(joined(of_kinds(*base)), 256).alias("base_sha256"),
                         joined(F.col("findings")).alias("spans"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every page's address: site rules first, then address patterns."""
+def url_verdicts(spark: SparkSession, folder: str, rule_file: str | None = None) -> DataFrame:
+    """Judge every page's address: site rules first, then address patterns, those
+    of ``rule_file`` where there is one."""
     pages = table(spark, folder, "pages").select("page_id", "url")
+    patterns = read_rules(spark, rule_file) if rule_file else PATTERNS
     rules = [UrlRule(verdict, "||" + site, 1) for site, verdict in SITE_RULES.items()]
-    judged = pages.select("page_id", judge_urls(pages, [*rules, *PATTERNS]).alias("j"))
-    site = F.when(F.col("j.tier") == 1, F.substring("j.rule", 3, 1000))
+    judged = pages.select("page_id", judge_urls(pages, [*rules, *patterns]).alias("j"))
+    site = F.when(F.col("j.tier") == 1, F.substr("j.rule", F.lit(3)))
     return judged.select("page_id", "j.host", "j.path", site.alias("rule"), "j.verdict",
                          F.when(F.col("j.tier") == 0, F.col("j.rule")).alias("pattern"))
 

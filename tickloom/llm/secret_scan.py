@@ -1,18 +1,17 @@
 """Secret scanning with an incremental ledger of content-addressed blobs.
 
 Every version of every file is addressed by the SHA-256 of its text. The ledger
-records which rule version has scanned which blob and what it found. A run only
-scans pairs of blob and rule version that the ledger lacks, each once however
-many paths hold the blob, and joins the ledger's findings back to all paths.
+records which rules, each with its version, have scanned which blob and what they
+found, nothing included. A run first looks all blobs up; it only searches texts of
+blobs that lack a rule, each once however many paths hold it, and joins the
+ledger's findings back to all paths. A run without news searches no text.
 
-A rule names the characters without which it cannot match. One pass over the
-texts computes the addresses and keeps only texts that hold such characters, so
-the texts that move between machines are few.
+A rule names the characters without which it cannot match. Texts without them are
+done where they lie, so the texts that move between machines are few.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -45,7 +44,8 @@ RULES = (
     SecretRule("private_key", 1, r"-----begin ", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     SecretRule("web_token", 1, r"eyj", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
-LEDGER = "blob string, rule string, spans array<struct<start:long,end:long>>"
+LEDGER = "blob string, rules array<string>, found array<struct<rule:string,start:long,end:long>>"
+FEW_BLOBS = 500_000  # so many are sent to all tasks, 64 MB at most
 
 
 def spans_of(rule: SecretRule, text: str) -> list[dict[str, int]]:
@@ -54,38 +54,56 @@ def spans_of(rule: SecretRule, text: str) -> list[dict[str, int]]:
             if len(m[rule.group]) >= rule.least]
 
 
-def addressing(rules: Sequence[SecretRule]) -> Callable:
-    gates = [re.compile(r.near.encode()) for r in rules]
+def name_of(rule: SecretRule) -> str:
+    return f"{rule.kind}@{rule.version}"
 
-    @F.arrow_udf("blob string, rules array<string>")
-    def address(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            blobs, wanted = [], []
-            for value in texts.cast(pa.binary()):
-                text = value.as_py() or b""
-                low = text.lower()
-                blobs.append(hashlib.sha256(text).hexdigest())
-                wanted.append([f"{r.kind}@{r.version}" for r, gate in zip(rules, gates, strict=True) if gate.search(low)])
-            yield pa.StructArray.from_arrays([pa.array(blobs, pa.string()), pa.array(wanted, pa.list_(pa.string()))],
-                                             ["blob", "rules"])
 
-    return address
+def suspecting(rules: Sequence[SecretRule]) -> Callable:
+    """Column function of (text, rules): those of the rules that may match."""
+    gates = {name_of(r): re.compile(r.near.encode()) for r in rules}
+
+    @F.arrow_udf("array<string>")
+    def suspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, wanted in batches:
+            rows = []
+            for text, names in zip(texts.cast(pa.binary()), wanted.to_pylist(), strict=True):
+                low = (text.as_py() or b"").lower()
+                rows.append([name for name in names if gates[name].search(low)])
+            yield pa.array(rows, pa.list_(pa.string()))
+
+    return suspect
 
 
 def scanning(rules: Sequence[SecretRule]) -> Callable:
-    by_name = {f"{r.kind}@{r.version}": r for r in rules}
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    """Column function of (text, rules): what the rules find."""
+    by_name = {name_of(r): r for r in rules}
+    kind = pa.list_(pa.struct([("rule", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
-    @F.arrow_udf("array<struct<rule:string,spans:array<struct<start:long,end:long>>>>")
+    @F.arrow_udf("array<struct<rule:string,start:long,end:long>>")
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, wanted in batches:
-            rows = [[{"rule": name, "spans": spans_of(by_name[name], text)} for name in names]
-                    for text, names in zip(texts.to_pylist(), wanted.to_pylist(), strict=True)]
-            yield pa.array(rows, pa.list_(pa.struct([("rule", pa.string()), ("spans", pa.list_(span))])))
+            yield pa.array([[{"rule": name} | span for name in names for span in spans_of(by_name[name], text)]
+                            for text, names in zip(texts.to_pylist(), wanted.to_pylist(), strict=True)], kind)
 
     return scan
 
 
+def search_unseen(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+    """New ledger rows for the (blob, rules) of ``unseen``; ``texts`` has (blob, text).
+
+    Few unseen blobs pick their texts before any search. Where most are new, all
+    texts are searched in place instead of being moved to meet them."""
+    wanted = F.array(*[F.lit(name_of(r)) for r in rules])
+    few = unseen.count() <= FEW_BLOBS
+    asked = texts.join(F.broadcast(unseen), "blob") if few else texts.withColumn("rules", wanted)
+    suspects = asked.select("blob", "text", suspecting(rules)("text", "rules").alias("suspected")).where(F.size("suspected") > 0)
+    once = suspects.groupBy("blob").agg(F.first("text").alias("text"), F.first("suspected").alias("suspected"))
+    found = once.select("blob", scanning(rules)("text", "suspected").alias("found"))
+    none = F.array().cast("array<struct<rule:string,start:long,end:long>>")
+    asked_for = F.filter(F.coalesce("found", none), lambda f: F.array_contains("rules", f["rule"]))
+    return unseen.join(found, "blob", "left").select("blob", "rules", asked_for.alias("found"))
+
+
 def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[SecretRule] = RULES,
                   path_col: str = "path", text_col: str = "text") -> DataFrame:
     """(path, blob, findings) for each row of ``versions``; findings are an
@@ -100,24 +118,21 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[SecretR
     spark = versions.sparkSession
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger_path)
     ledger = spark.read.schema(LEDGER).parquet(ledger_path)
-    seen = cut_lineage(
-        versions.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"),
-                        addressing(rules)(F.col(text_col)).alias("a"))
-        .select("path", "a.blob", "a.rules", F.when(F.size("a.rules") > 0, F.col("text")).alias("text")))
-    suspects = seen.where("text IS NOT NULL")
-    unseen = (suspects.select("blob", F.explode("rules").alias("rule")).distinct()
-              .join(ledger.select("blob", "rule"), ["blob", "rule"], "left_anti")
-              .groupBy("blob").agg(F.collect_list("rule").alias("rules")))
-    texts = suspects.groupBy("blob").agg(F.first("text").alias("text"))
-    (texts.join(unseen, "blob").select("blob", F.explode(scanning(rules)("text", "rules")).alias("s"))
-     .select("blob", "s.rule", "s.spans").write.mode("append").parquet(ledger_path))
-
-    names = spark.createDataFrame([(f"{r.kind}@{r.version}", i, r.kind) for i, r in enumerate(rules)],
-                                  "rule string, kind_no int, kind string")
+    blob = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("blob")
+    seen = cut_lineage(versions.select(F.col(path_col).alias("path"), blob))
+    wanted = F.array(*[F.lit(name_of(r)) for r in rules])
+    known = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("known"))
+    missing = F.array_except(wanted, F.coalesce("known", F.array().cast("array<string>")))
+    unseen = cut_lineage(seen.select("blob").distinct().join(known, "blob", "left")
+                         .select("blob", missing.alias("rules")).where(F.size("rules") > 0))
+    if not unseen.isEmpty():
+        search_unseen(versions.select(blob, F.col(text_col).alias("text")), unseen, rules).write.mode("append").parquet(ledger_path)
+
+    names = spark.createDataFrame([(name_of(r), i, r.kind) for i, r in enumerate(rules)], "rule string, kind_no int, kind string")
     found = cut_lineage(
-        spark.read.schema(LEDGER).parquet(ledger_path).where(F.size("spans") > 0).join(names, "rule")
-        .select("blob", "kind_no", "kind", F.explode("spans").alias("s"))
+        spark.read.schema(LEDGER).parquet(ledger_path).where(F.size("found") > 0)
+        .select("blob", F.explode("found").alias("s")).join(F.broadcast(names), F.col("s.rule") == names["rule"])
         .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct("s.start", "kind_no", "kind", "s.end"))).alias("findings")))
     none = F.array().cast(found.schema["findings"].dataType)
-    return (seen.select("path", "blob").join(found, "blob", "left")
+    return (seen.join(found, "blob", "left")
             .select(F.col("path").alias(path_col), "blob", F.coalesce("findings", none).alias("findings")))

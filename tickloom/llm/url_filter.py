@@ -7,16 +7,21 @@ between separators in a rule must stand so in each address that it matches.
 The rule is filed under the one of these words that is rarest in the table, so
 an address only fetches the rules filed under its own words, and only their
 regular expressions run.
+
+Rule files have one rule a line; ``@@`` in front makes it an exception that allows,
+and lines that start with ``!`` are comments.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TOKENS = re.compile(r"[0-9A-Za-z]+")
@@ -39,6 +44,14 @@ PATTERNS = (
 )
 
 
+def read_rules(spark: SparkSession, path: str, tier: int = 0) -> list[UrlRule]:
+    """The rules of a text file or a folder of them, as people keep them."""
+    lines = [r.value.strip() for r in spark.read.text(path).collect()]
+    return [UrlRule("allow", line[2:], tier) if line.startswith("@@") else UrlRule("block", line, tier)
+            for line in lines if line and not line.startswith("!")]
+
+
+@cache
 def compiled(text: str) -> re.Pattern:
     body, head, tail = text, "", ""
     if body.startswith("||"):
@@ -70,11 +83,15 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 def token_counts(urls: DataFrame, url_col: str, wanted: set[str]) -> dict[str, int]:
     """In how many addresses each wanted word occurs; one row for each at most."""
-    if not wanted:
-        return {}
-    words = F.array_distinct(F.split(F.col(url_col), "[^0-9A-Za-z]+"))
-    found = urls.select(F.explode(F.array_intersect(words, F.array(*map(F.lit, sorted(wanted))))).alias("word"))
-    return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        for batch in batches:
+            for url in batch.column(0).to_pylist():
+                found.update(wanted.intersection(TOKENS.findall(url or "")))
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    counted = urls.select(url_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return {r.word: r.n for r in counted.collect()} if wanted else {}
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], url_col: str = "url", default: str = "allow") -> Column:
@@ -90,7 +107,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], url_col: str = "url",
     index: dict[str | None, list] = {}
     for rule in sorted(rules, key=lambda r: (-r.tier, -len(r.text), r.text)):
         rarest = min(tokens[rule], key=lambda t: (counts.get(t, 0), t), default=None)
-        index.setdefault(rarest, []).append((-rule.tier, -len(rule.text), rule.text, rule, compiled(rule.text)))
+        index.setdefault(rarest, []).append((-rule.tier, -len(rule.text), rule.text, rule))
 
     def judge(url: str | None) -> tuple:
         host, path = split_url(url)
@@ -98,8 +115,8 @@ def judge_urls(urls: DataFrame, rules: Sequence[UrlRule], url_col: str = "url",
         if not address:
             return host, path, None, None, default
         fetched = [c for word in {None, *TOKENS.findall(address)} for c in index.get(word, ())]
-        for *_, rule, pattern in sorted(fetched, key=lambda c: c[:3]):
-            if pattern.search(address):
+        for *_, rule in sorted(fetched):
+            if compiled(rule.text).search(address):
                 return host, path, rule.text, rule.tier, rule.verdict
         return host, path, None, None, default
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tickloom.llm import jobs
 from tickloom.llm.language import ByteTagger, identify_language
-from tickloom.llm.mixing import fly, mix_sources, source_targets
+from tickloom.llm.mixing import closest_sum, fly, mix_sources, source_targets
 from tickloom.llm.packing import best_fit, pack_documents
 from tickloom.llm.tokens import tokenizer_file
 from tickloom.llm.quality import follow_the_leader, quality_score, train_quality
@@ -185,3 +185,31 @@ def test_mix_counts_each_row_with_a_shared_id(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     taken = {r.source: r["count"] for r in corpus_pipeline.mix_to_weights(spark, frame, "").groupBy("source").count().collect()}
     assert taken == {"a": 60, "b": 50, "c": 25}
+
+
+def test_stages_keep_columns_of_any_name(spark, small_folder):
+    docs = jobs.table(spark, small_folder, "documents").withColumns(
+        {name: F.lit(name) for name in ("copies", "stage_row", "id", "Times", "key", "size", "text_sha256")})
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, docs, small_folder)
+        assert kept.columns == docs.columns
+        assert kept.where("copies = 'copies' AND stage_row = 'stage_row' AND id = 'id'").count() == kept.count() > 0
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), small_folder).count() == 0
+
+
+def test_mix_with_one_very_long_document(spark):
+    rows = [(i, "w " * (5 + i % 40), "a") for i in range(400)] + [(1000, "w " * 9000, "a"), (1001, "w " * 50, "b"), (1002, "w " * 31, "c")]
+    rows += [(2000 + i, "w " * (300 * i + 7), "d") for i in range(12)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    taken = (mix["size"] * mix.copies).groupby([mix.source_size, mix.target]).sum()
+    assert (mix.copies.between(0, 2)).all() and len(taken) == 4
+    assert all(abs(words - target) <= 0.01 * target for (_, target), words in taken.items()), taken
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 6.4, 6.6, 17.5, 100])
+def test_closest_sum(wanted):
+    sizes = [9, 4, 4, 1, 12]
+    sums = {sum(s for i, s in enumerate(sizes) if code >> i & 1) for code in range(32)}
+    got = int(np.dot(closest_sum(sizes, wanted), sizes))
+    assert abs(got - wanted) == min(abs(s - wanted) for s in sums)

@@ -27,6 +27,7 @@ from tickloom.session import cut_lineage
 BLOCK_ROWS = 4096
 HELD_BACK = 48  # documents of a block, at most a quarter of it
 NEAR_ENOUGH = 0.002  # of a source's target; beyond it the landing may also repeat documents
+LONG = 0.01  # of a source's target, in words: a document that is decided before the flight
 EDGE = 1e-9  # probabilities this close to 0 or 1 are decided
 
 
@@ -87,6 +88,19 @@ def held_back(sizes: np.ndarray, most: int) -> np.ndarray:
     return mask & (sizes > 0)
 
 
+def decide_long(shares: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """Decide documents of over ``least`` words at once, for no flight of short ones
+    moves them far. What that adds or lacks in words, the others make up for."""
+    out, off = shares.copy(), 0.0
+    for i in np.flatnonzero((sizes > least) & (shares > 0) & (shares < 1)):
+        more, fewer = off + (1 - shares[i]) * sizes[i], off - shares[i] * sizes[i]
+        out[i], off = (1, more) if abs(more) < abs(fewer) else (0, fewer)
+    is_open = (out > 0) & (out < 1)
+    room = (out if off > 0 else 1 - out) * is_open
+    words = float(room @ sizes)
+    return np.clip(out - room * (off / words), 0, 1) if words else out
+
+
 def closest_sum(sizes: list[int], wanted: float) -> list[int]:
     """0 or 1 for each size, so that the sum of those taken is closest to ``wanted``."""
     reached = [1]  # bit n is set when some of the sizes so far add up to n
@@ -155,6 +169,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         order = ["size", "id", "share", *["key"] * bool(key_col)]
         group = group.sort_values(order, ascending=[False] + [True] * (len(order) - 1), ignore_index=True)
         size, share = group["size"].to_numpy(np.int64), group["share"].to_numpy(float)
+        if group["blocks"].iloc[0] == 1 and len(size) > open_rows:
+            share = decide_long(share, size, LONG * float(group["target"].iloc[0]))
         wait = held_back(size, open_rows - 2)
         seed = [int(group["source_no"].iloc[0]), len(group), int(size.sum())]
         share[~wait] = fly(share[~wait], size[~wait], np.random.default_rng(seed))

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tests.compare import frame_problems
 from tickloom.plans import incremental as inc
+from tickloom.plans import queries
 from tickloom.plans.tables import Landing
 from tickloom.session import cut_lineage
 from tickloom.sources import bars as bars_src
@@ -64,6 +66,32 @@ def test_merge_resumes_after_stop_between_steps(spark, small_folder):
     assert same(resumed, bars_src.land_bars(raw))
 
 
+def test_batch_rewrites_only_the_years_it_touches(spark, small_folder):
+    clean = bars_src.land_bars(Landing(spark, small_folder).price_bars())
+    table = f"{scratch()}/clean"
+    refresh.write_table(clean, table)
+
+    def files():
+        return {str(f.relative_to(table)) for f in Path(table).rglob("part-*.parquet")}
+
+    stored, last = files(), clean.agg(F.max("bar_date")).first()[0]
+    later = clean.where(F.col("bar_date") == last).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAY"))
+    merged = refresh.merge_batch(spark, table, later, f"{scratch()}/b1")
+    assert same(merged, clean.where(F.col("bar_date") != last).unionByName(later.select(clean.columns)))
+    assert {name.split("/")[1] for name in stored - files()} == {f"year={last.year}"}
+    assert len(stored) == len({name.rpartition("/")[0] for name in stored})  # one file for each small part
+
+
+def test_jobs_go_on_in_the_work_folder_of_an_earlier_run(spark, small_folder):
+    full, work = bars_src.land_bars(Landing(spark, small_folder).price_bars()), scratch()
+    for job, name in (queries.merge_bar_refresh, "merge"), (queries.stream_land_bars, "stream"):
+        first = job(spark, small_folder, work=f"{work}/{name}").toPandas()
+        assert frame_problems(first, full.toPandas()) == []
+        assert frame_problems(job(spark, small_folder, work=f"{work}/{name}").toPandas(), first) == []
+    epochs = Path(work, "stream", "epochs")
+    assert len(list(epochs.iterdir())) == 1  # the second run found nothing new
+
+
 def test_stream_in_batches_with_restart(spark, small_folder):
     raw = Landing(spark, small_folder).price_bars()
     feed = scratch()

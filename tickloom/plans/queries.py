@@ -401,21 +401,31 @@ def _split_at(raw: DataFrame, cutoff: dt.datetime):
     return raw.where(F.col("fetched_at") < at), raw.where(F.col("fetched_at") >= at)
 
 
-def merge_bar_refresh(spark: SparkSession, folder: str,
-                      cutoff: dt.datetime = REFRESH_CUTOFF) -> DataFrame:
-    """Land rows fetched before ``cutoff`` as the stored table, then upsert the
-    rows fetched since as one batch; returns the merged clean table."""
-    t = Landing(spark, folder)
-    before, batch = _split_at(t.price_bars(), cutoff)
-    root = work_dir(spark, "bar-refresh")
+def _stored_before(spark: SparkSession, before: DataFrame, root: str) -> str:
+    """Path of the clean table under ``root``, landed from ``before`` unless an
+    earlier run did so."""
     table = f"{root}/clean"
-    refresh.write_table(bars_src.land_bars(before), table)
+    if not refresh.exists(spark, f"{table}/_SUCCESS"):
+        refresh.write_table(bars_src.land_bars(before), table)
+    return table
+
+
+def merge_bar_refresh(spark: SparkSession, folder: str, cutoff: dt.datetime = REFRESH_CUTOFF,
+                      work: str | None = None) -> DataFrame:
+    """Land rows fetched before ``cutoff`` as the stored table, then upsert the
+    rows fetched since as one batch; returns the merged clean table. With the
+    ``work`` folder of an earlier run it goes on where that one stopped."""
+    before, batch = _split_at(Landing(spark, folder).price_bars(), cutoff)
+    root = work or work_dir(spark, "bar-refresh")
+    table = _stored_before(spark, before, root)
     return refresh.merge_batch(spark, table, batch, f"{root}/staging/{cutoff:%Y%m%dT%H%M%S}")
 
 
-def stream_land_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the whole bar feed through the streaming job; returns the clean table."""
-    root = work_dir(spark, "bar-stream")
+def stream_land_bars(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Land the whole bar feed through the streaming job; returns the clean table.
+    With the ``work`` folder of an earlier run only files that arrived since are
+    landed."""
+    root = work or work_dir(spark, "bar-stream")
     return streaming.land_stream(spark, Landing(spark, folder).path("price_bars"),
                                  f"{root}/clean", root)
 
@@ -427,8 +437,7 @@ def incremental_indicator_refresh(spark: SparkSession, folder: str,
     t = Landing(spark, folder)
     before, batch = _split_at(t.price_bars(), cutoff)
     root = work_dir(spark, "indicator-refresh")
-    table = f"{root}/clean"
-    refresh.write_table(bars_src.land_bars(before), table)
+    table = _stored_before(spark, before, root)
     indicators = f"{root}/indicators"
     inc.write_indicators(inc.indicator_rows(t, refresh.read_table(spark, table)), indicators)
     staging = f"{root}/staging/{cutoff:%Y%m%dT%H%M%S}"

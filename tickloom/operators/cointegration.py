@@ -11,6 +11,7 @@ candidates' rows, so pairs without enough common dates still get a row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ SCREEN_P = 0.05
 CHAIN_P = 0.01
 CHAIN_CAP = 5
 CHAIN_LAYERS = 4
+BLOCK_SERIES = 32  # y series that wait together for an x series, about
 
 ADF_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("t_stat", T.DoubleType()),
@@ -72,12 +74,16 @@ def adf_test(table: DataFrame) -> DataFrame:
     return closes(table).groupBy("id").applyInPandas(_adf_group, ADF_SCHEMA)
 
 
+def spread(df: DataFrame) -> int:
+    """All shuffle partitions. Series are few bytes but much work, so they keep
+    these instead of the few that their size would get."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def series_rows(series: DataFrame, side: str) -> DataFrame:
     """(id, days, values) of each (id, day, v) series, one row each, with ``side``
-    before the names. Series are few bytes but much work, so they keep all shuffle
-    partitions instead of the few that their size would get."""
-    spread = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    known = series.where(F.col("v").isNotNull() & ~F.isnan("v")).repartition(spread, "id")
+    before the names."""
+    known = series.where(F.col("v").isNotNull() & ~F.isnan("v")).repartition(spread(series), "id")
     points = known.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("d"), "v"))).alias("p"))
     return points.select(F.col("id").alias(f"{side}_id"), F.col("p.d").alias(f"{side}_days"), F.col("p.v").alias(f"{side}_values"))
 
@@ -114,8 +120,24 @@ def pair_tests(ys: DataFrame, xs: DataFrame, pairs: DataFrame, min_obs: int = 0)
     ``ys`` and ``xs`` are (id, day, v) series. Pairs with fewer than
     ``min_obs`` common non-null days, or none at all, get 'too_short'.
     """
-    wanted = pairs.select("y_id", "x_id").distinct()
-    return tested_rows(wanted.join(series_rows(ys, "y"), "y_id", "left").join(series_rows(xs, "x"), "x_id", "left"), min_obs)
+    return packed_tests(cut_lineage(series_rows(ys, "y")), series_rows(xs, "x"), pairs, min_obs)
+
+
+def packed_tests(ys: DataFrame, xs: DataFrame, pairs: DataFrame, min_obs: int) -> DataFrame:
+    """``pair_tests`` of series that are rows already (see ``series_rows``).
+
+    The y series are packed into blocks. An x series travels once to each block
+    that it is tested with, and its pairs are made and tested there."""
+    blocks = math.ceil(ys.count() / BLOCK_SERIES) or 1
+    block = F.pmod(F.xxhash64("y_id"), F.lit(blocks)).alias("block")
+    wanted = cut_lineage(pairs.select("y_id", "x_id", block).distinct())
+    packed = (ys.join(wanted.select("y_id"), "y_id", "left_semi").groupBy(block)
+              .agg(F.map_from_entries(F.collect_list(F.struct("y_id", F.struct("y_days", "y_values")))).alias("ys")))
+    asked = wanted.groupBy("x_id", "block").agg(F.collect_list("y_id").alias("y_ids"))
+    met = asked.repartition(spread(ys), "x_id").join(xs, "x_id", "left").join(packed, "block", "left")
+    paired = (met.select(F.explode("y_ids").alias("y_id"), "x_id", "x_days", "x_values", "ys")
+              .withColumn("y", F.try_element_at("ys", "y_id")))
+    return tested_rows(paired.select("y_id", "x_id", "y.y_days", "y.y_values", "x_days", "x_values"), min_obs)
 
 
 def root_tests(ys: DataFrame, xs: DataFrame, roots: Column, min_obs: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ done where they lie, so the texts that move between machines are few.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -46,6 +47,8 @@ RULES = (
 )
 LEDGER = "blob string, rules array<string>, found array<struct<rule:string,start:long,end:long>>"
 FEW_BLOBS = 500_000  # so many are sent to all tasks, 64 MB at most
+PAGE_BITS = 8 * 4096  # what ``bitmap_construct_agg`` makes
+MAX_PAGES = 1 << 15  # 128 MB
 
 
 def spans_of(rule: SecretRule, text: str) -> list[dict[str, int]]:
@@ -88,14 +91,33 @@ def scanning(rules: Sequence[SecretRule]) -> Callable:
     return scan
 
 
+def likely_among(texts: DataFrame, unseen: DataFrame, count: int) -> DataFrame:
+    """All ``texts`` whose blob is one of the ``count`` in ``unseen``, and by chance
+    one in sixteen of the others. Every blob has a place in a bitmap, which
+    goes to all tasks, so texts stay where they are. With over 67 million unseen
+    blobs the bitmap stops growing and more of the others come along."""
+    pages = min(MAX_PAGES, math.ceil(16 * count / PAGE_BITS))
+    place = F.pmod(F.xxhash64("blob"), F.lit(pages * PAGE_BITS))
+    at = {"page": F.floor(place / PAGE_BITS), "bit": place % PAGE_BITS}
+    bitmap = unseen.withColumns(at).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(F.col("bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1
+    return texts.withColumns(at).join(F.broadcast(bitmap), "page").where(is_set).select(texts.columns)
+
+
 def search_unseen(texts: DataFrame, unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """New ledger rows for the (blob, rules) of ``unseen``; ``texts`` has (blob, text).
 
-    Few unseen blobs pick their texts before any search. Where most are new, all
-    texts are searched in place instead of being moved to meet them."""
-    wanted = F.array(*[F.lit(name_of(r)) for r in rules])
-    few = unseen.count() <= FEW_BLOBS
-    asked = texts.join(F.broadcast(unseen), "blob") if few else texts.withColumn("rules", wanted)
+    Few unseen blobs pick their texts by name, and each is searched with the rules
+    that it lacks. Many pick them by a bitmap, and all are searched with every
+    rule that one of them lacks."""
+    count = unseen.count()
+    if count <= FEW_BLOBS:
+        asked = texts.join(F.broadcast(unseen), "blob")
+    else:
+        lacking = {r.rule for r in unseen.select(F.explode("rules").alias("rule")).distinct().collect()}
+        names = [F.lit(name_of(r)) for r in rules if name_of(r) in lacking]
+        asked = likely_among(texts, unseen, count).withColumn("rules", F.array(*names))
     suspects = asked.select("blob", "text", suspecting(rules)("text", "rules").alias("suspected")).where(F.size("suspected") > 0)
     once = suspects.groupBy("blob").agg(F.first("text").alias("text"), F.first("suspected").alias("suspected"))
     found = once.select("blob", scanning(rules)("text", "suspected").alias("found"))

@@ -193,11 +193,52 @@ PostgreSQL | written | permission to use copy modify and distribute this softwar
 LGPL-2.1 | published | under the terms of the gnu lesser general public licen[cs]e as published by the free software foundation either version 2 1
 LGPL-3.0 | published | under the terms of the gnu lesser general public licen[cs]e as published by the free software foundation either version 3
 AGPL-3.0 | published | under the terms of the gnu affero general public licen[cs]e as published by the free software foundation either version 3
+MIT | deal | obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense
+NCSA | deal | obtaining a copy of this software and associated documentation files the software to deal with the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense
+Apache-1.1 | apache | this product includes software developed by the apache software foundation
+Apache-2.0 | irrevocable | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright licen[cs]e
+GPL-2.0 | applies | this general public licen[cs]e applies to most of the free software foundation s software
+GPL-3.0 | copyleft | the gnu general public licen[cs]e is a free copyleft licen[cs]e for software and other kinds of works
+AGPL-3.0 | copyleft | the gnu affero general public licen[cs]e is a free copyleft licen[cs]e for software and other kinds of works
+LGPL-2.1 | released | this is the first released version of the lesser gpl
+LGPL-3.0 | incorporates | this version of the gnu lesser general public licen[cs]e incorporates the terms and conditions of version 3 of the gnu general public licen[cs]e
+MPL-1.1 | mozilla | the contents of this file are subject to the mozilla public licen[cs]e version 1 1
+MPL-2.0 | secondary | this source code form is incompatible with secondary licen[cs]es as defined by the mozilla public licen[cs]e
+EPL-1.0 | eclipse | made available under the terms of the eclipse public licen[cs]e v ?1 0
+EPL-2.0 | eclipse | made available under the terms of the eclipse public licen[cs]e (?:v ?)?2 0
+CDDL-1.0 | distribution | the contents of this file are subject to the terms of the common development and distribution licen[cs]e
+APSL-2.0 | apple | as defined in and that are subject to the apple public source licen[cs]e version 2 0
+EUPL-1.2 | eupl | licen[cs]ed under the eupl (?:version |v ?)?1 2
+Artistic-2.0 | establishes | this licen[cs]e establishes the terms under which a given free software package may be copied modified distributed and or redistributed
+OFL-1.1 | font | this font software is licen[cs]ed under the sil open font licen[cs]e
+OFL-1.1 | font | the goals of the open font licen[cs]e ofl are to stimulate worldwide development of collaborative font projects
+GFDL-1.2 | document | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[cs]e version 1 2
+GFDL-1.3 | document | permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation licen[cs]e version 1 3
+LPPL-1.3c | latex | distributed and or modified under the conditions of the latex project public licen[cs]e
+ODbL-1.0 | database | made available under the open database licen[cs]e
+PDDL-1.0 | dedication | made available under the public domain dedication and licen[cs]e
+CC0-1.0 | deed | the person who associated a work with this deed has dedicated the work to the public domain
+PSF-2.0 | psf | psf hereby grants licensee a nonexclusive royalty free world wide licen[cs]e to reproduce
+UPL-1.0 | condition | subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software associated documentation and or data
+HPND | both | distribute this software and its documentation for any purpose and without fee is hereby granted provided that the above copyright notice appears? in all copies and that both
+NTP | fee | distribute this software and its documentation for any purpose with or without fee is hereby granted
+Unicode-DFS-2016 | unicode | permission is hereby granted free of charge to any person obtaining a copy of the unicode data files and any associated documentation
+BlueOak-1.0.0 | infringe | each contributor licen[cs]es you to do everything with this software that would otherwise infringe that contributor s copyright in it
+BUSL-1.1 | production | the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work
+Vim | vim | there are no restrictions on distributing unmodified copies of vim except that they must include this licen[cs]e text
+BSD-2-Clause | interpreted | the views and conclusions contained in the software and documentation are those of the authors and should not be interpreted as representing official policies
+Beerware | stuff | as long as you retain this notice you can do whatever you want with this stuff
+FSFAP | medium | copying and distribution of this file with or without modification are permitted in any medium without royalty
+IJG | jpeg | this software is based in part on the work of the independent jpeg group
+OpenSSL | openssl | this product includes software developed by the openssl project for use in the openssl toolkit
+PHP-3.01 | php | this product includes php software freely available from
 """
 # One of these stands in every text that any signature matches.
 ANCHORS = ("licens", "licenc", "spdx", "gpl", " cc by", "cc0", "wtfpl", "clause bsd", "creative commons",
            "public domain", "permission notice", "open source agreement", "redistribution and use",
-           "endorse or promote", "advertising materials", "hereby granted", "misrepresented", "distribute this software")
+           "endorse or promote", "advertising materials", "hereby granted", "misrepresented", "distribute this software",
+           "this product includes", "based in part on the work", "views and conclusions", "retain this notice",
+           "copying and distribution of this file")
 
 
 def signatures() -> list[Signature]:

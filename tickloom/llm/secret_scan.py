@@ -46,7 +46,7 @@ RULES = (
     SecretRule("web_token", 1, r"eyj", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 LEDGER = "blob string, rules array<string>, found array<struct<rule:string,start:long,end:long>>"
-FEW_BLOBS = 500_000  # so many are sent to all tasks, 64 MB at most
+FEW_BLOBS = 500_000  # so many are sent to all tasks, about 160 MB
 PAGE_BITS = 8 * 4096  # what ``bitmap_construct_agg`` makes
 MAX_PAGES = 1 << 15  # 128 MB
 

@@ -155,3 +155,10 @@ def test_indicator_table_fills_and_trims(spark):
         assert g.role == "core"
         for c in names.NUMERIC_COLUMNS:
             assert_close(g[c], values[c][i], f"{ordered[i][1]} {c}")
+
+
+def test_panel_takes_one_pass_over_each_symbol(spark):
+    """Window aggregates would add up each frame anew for every row."""
+    panel = ind.indicator_panel(spark.createDataFrame(built_bars(), SCHEMA))
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and plan.count("FlatMapGroupsInArrow") == 1

@@ -65,3 +65,14 @@ def test_lag_stats_example(spark):
     assert stds[:2] == [None, None]
     assert stds[2] == pytest.approx(math.sqrt(0.5)) and stds[3] == pytest.approx(1.0)
     assert out[1].a_lag_avg_1_3 == 1.0
+
+
+def test_lag_statistics_fetch_each_earlier_row_once(spark):
+    from tickloom.operators.windows import lag_stats
+
+    rows = [("A", i, v, 2.0) for i, v in enumerate([1.0, None, 4.0, 1e12, 1e12 + 2])]
+    found = lag_stats(spark.createDataFrame(rows, "symbol string, bar_date int, a double, b double"), ["a", "b"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition") == 3
+    last = found.orderBy("bar_date").collect()
+    assert [r.a_lag_avg_1_3 for r in last[:4]] == [None, 1.0, 1.0, 2.5]
+    assert [r.b_lag_std_1_3 for r in last] == [None, None, 0.0, 0.0, 0.0]

@@ -9,7 +9,7 @@ name; all but the last return the columns that they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.exact_dedup import exact_duplicates
@@ -37,9 +37,20 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
-def keep_rows(rows: DataFrame, kept: DataFrame, row: str) -> DataFrame:
-    """Those of the numbered ``rows`` whose number is in ``kept``."""
-    return rows.join(cut_lineage(kept), row, "left_semi").drop(row)
+def keep_rows(rows: DataFrame, kept: DataFrame, row: str, copies: Column | int = 1) -> DataFrame:
+    """Those of the numbered ``rows`` whose number is in ``kept``, each ``copies`` times.
+
+    The numbers are sent to the rows as bitmaps, one bit for each row, so that the
+    texts stay where they are. Rows taken twice are in two bitmaps."""
+    bucket, bits = free_name(rows, "bucket"), free_name(rows, "bits")
+    times = F.array_repeat(F.lit(1), F.lit(copies).cast("int"))
+    bitmaps = (kept.select(row, F.posexplode(times).alias("turn", "one"))
+               .groupBy(F.bitmap_bucket_number(row).alias(bucket), "turn")
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(row)).alias(bits)))
+    at = F.bitmap_bit_position(row).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col(bits), F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.bitmap_bucket_number(row) == F.col(bucket)) & (F.getbit(byte, at % 8) == 1)
+    return rows.join(F.broadcast(cut_lineage(bitmaps.select(bucket, bits))), found).drop(row, bucket, bits)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -66,10 +77,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
     rows, row = numbered(docs)
-    times = free_name(rows, "times")
     mix = mix_sources(rows.select("doc_id", "text", "source", row), key_col=row)
-    taken = rows.join(cut_lineage(mix.where("copies > 0").select(row, F.col("copies").alias(times))), row)
-    return taken.withColumn(row, F.explode(F.array_repeat(F.lit(1), F.col(times)))).select(*[f"`{c}`" for c in docs.columns])
+    return keep_rows(rows, mix, row, F.col("copies"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

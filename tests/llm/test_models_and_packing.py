@@ -213,3 +213,19 @@ def test_closest_sum(wanted):
     sums = {sum(s for i, s in enumerate(sizes) if code >> i & 1) for code in range(32)}
     got = int(np.dot(closest_sum(sizes, wanted), sizes))
     assert abs(got - wanted) == min(abs(s - wanted) for s in sums)
+
+
+def test_texts_stay_in_place_while_rows_are_picked(spark):
+    docs = spark.range(0, 100_000, 1, 3).select(F.col("id").alias("doc_id"), F.lit("words").alias("bucket"))
+    rows, row = corpus_pipeline.numbered(docs)
+    kept = rows.select(row, (F.col("doc_id") % 3).alias("copies"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        taken = corpus_pipeline.keep_rows(rows, kept, row, F.col("copies"))
+        plan = taken._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in plan and taken.columns == docs.columns
+    got = {r.doc_id: r["count"] for r in taken.groupBy("doc_id").count().collect()}
+    assert got == {i: i % 3 for i in range(100_000) if i % 3}

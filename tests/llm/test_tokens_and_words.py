@@ -34,6 +34,13 @@ def test_pieces_give_the_ids_of_whole_texts(name):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_rare_pieces_do_not_pile_up():
+    tokens = text_tokens(tokenizer_file())
+    for start in range(0, 150_000, 10_000):
+        tokens.encode([" ".join(f"x{i:05x}y".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(start, start + 10_000)).encode()])
+    assert len(tokens.known) + len(tokens.known.older) <= 125_000
+
+
 def test_store_gives_back_every_id_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tickloom.llm.token_store.BLOCK_ROWS", 3)
     path, vocabulary = str(tmp_path / "store"), tokenizer_file("byte_bpe_50k.json")

@@ -23,7 +23,7 @@ from tickloom.llm.tokens import text_tokens
 
 END_ID = 1  # closes every document
 ROUND_TOKENS = 1 << 22  # packed together: 16 MB of ids
-GROUP_BYTES = 1 << 21  # of text tokenised together
+GROUP_BYTES = 1 << 21  # of text tokenised together, and of ids handed back together
 
 
 class OpenWindows:
@@ -109,9 +109,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048,
             first += windows
             held.clear()
             size = 0
-            for at in range(0, len(rows), 4096):
+            for some in in_groups(rows, GROUP_BYTES, lambda row: len(row[-1])):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows[at:at + 4096], strict=True), types, strict=True)], names)
+                    [pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)], names)
 
         types = None
         for batch in batches:

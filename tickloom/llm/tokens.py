@@ -21,7 +21,7 @@ import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-CACHE_PIECES = 300_000
+CACHE_PIECES = 50_000  # the frequent ones; the rest seldom come again and would only fill memory
 # Text in which this finds anything isn't plain.
 ODD = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f\xc2\xc4-\xff]|\xc3[\x97\xb7]|<\|")
 # The vocabularies' letters for bytes: printable Latin-1 stands for itself, the rest follows from 256 on.

@@ -76,3 +76,19 @@ def test_lag_statistics_fetch_each_earlier_row_once(spark):
     last = found.orderBy("bar_date").collect()
     assert [r.a_lag_avg_1_3 for r in last[:4]] == [None, 1.0, 1.0, 2.5]
     assert [r.b_lag_std_1_3 for r in last] == [None, None, 0.0, 0.0, 0.0]
+
+
+def test_lags_in_place_cross_batches_but_not_series(spark):
+    rows = [(s, i, float(i) if i % 4 else None, 10 * i) for s in ("A", "B", "C") for i in range(1, 12 if s != "B" else 3)]
+    df = spark.createDataFrame(rows, "symbol string, bar_date int, x double, n long").coalesce(1)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 2)
+    try:
+        got = win.lag_features_in_order(df, ["x", "n"])
+        assert "Exchange" not in got._jdf.queryExecution().toString()
+        got = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.set(batch, before)
+    want = win.lag_features(df, ["x", "n"]).select("symbol", "bar_date", *[f"{c}_lag_{k}" for c in ("x", "n") for k in (1, 2, 3)])
+    assert got == sorted(map(tuple, want.collect()))

@@ -153,3 +153,26 @@ def test_incremental_indicators_equal_rebuild(spark, small_folder):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     rerun = inc.refresh_indicators(spark, t, merged, changed, path, f"{staging}/indicators")
     assert frame_problems(rerun.select(*rebuilt.columns).toPandas(), rebuilt.toPandas()) == []
+
+
+def test_refresh_stages_only_the_rows_that_stay(spark, small_folder):
+    t = Landing(spark, small_folder)
+    clean = t.clean_bars()
+    root = scratch()
+    inc.write_indicators(inc.indicator_rows(t, clean), f"{root}/indicators")
+    changed = t.core_symbols().limit(1)
+    out = inc.refresh_indicators(spark, t, clean, changed, f"{root}/indicators", f"{root}/staging")
+    assert spark.read.parquet(f"{root}/staging").join(changed, "symbol").isEmpty()
+    rebuilt = t.indicator_rows()
+    assert frame_problems(out.select(*rebuilt.columns).toPandas(), rebuilt.toPandas()) == []
+
+
+def test_first_batch_is_staged_once(spark, small_folder):
+    raw = Landing(spark, small_folder).price_bars()
+    root = scratch()
+    merged = refresh.merge_batch(spark, f"{root}/clean", raw, f"{root}/b1")
+    assert same(merged, bars_src.land_bars(raw))
+    assert {f.name for f in Path(root, "b1").iterdir()} == {"quarantine", "rows"}
+    # The same rows again change nothing.
+    refresh.merge_batch(spark, f"{root}/clean", raw, f"{root}/b2")
+    assert refresh.changed_symbols(spark, f"{root}/b2").isEmpty()
